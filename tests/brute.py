@@ -135,3 +135,79 @@ def route_all(messages, users, products):
                 "amount": value_,
                 "amount_text": atext,
             }
+
+
+LOCAL_DT = re.compile(r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,6})?)?$")
+
+
+def parse_time(value):
+    """ISO local date-time text read as UTC; anything else gives None."""
+    import datetime as dt
+
+    if not isinstance(value, str) or not LOCAL_DT.match(value):
+        return None
+    text = value.replace(" ", "T")
+    if len(text) == 16:
+        text += ":00"
+    try:
+        parsed = dt.datetime.fromisoformat(text)
+    except ValueError:
+        return None
+    return parsed.replace(tzinfo=dt.timezone.utc)
+
+
+def load_folder(folder):
+    """Items of the topic in a folder, routed in plain Python, as a pandas DataFrame.
+
+    Columns: msg_id, item_index, publish_time, outcome, item_text, user_text,
+    product_text, user_id, product_id, user_name, user_email, product_name,
+    product_category, transaction_amount, transaction_time, amount_text.
+    """
+    import os
+
+    import pandas as pd
+
+    topic = pd.read_parquet(os.path.join(folder, "topic_messages.parquet"))
+    users = pd.read_parquet(os.path.join(folder, "user_lookup.parquet"))
+    products = pd.read_parquet(os.path.join(folder, "product_lookup.parquet"))
+    u = collapse(users.astype(object).where(users.notna(), None).itertuples(index=False, name=None))
+    p = collapse(products.astype(object).where(products.notna(), None).itertuples(index=False, name=None))
+    times = dict(zip(zip(topic.msg_id, topic.index), topic.publish_time))
+    rows = []
+    for (msg_id, pos), value in zip(zip(topic.msg_id, topic.index), topic.value):
+        for item in route_all([(msg_id, value)], u, p):
+            rec = item.get("record") or {}
+            ua = u.get(item.get("user_key"), (None, None)) if item["outcome"] not in ("malformed", "unknown_user") else (None, None)
+            pa = (
+                p.get(item.get("product_key"), (None, None))
+                if item["outcome"] not in ("malformed", "unknown_user", "unknown_product")
+                else (None, None)
+            )
+            rows.append(
+                {
+                    "msg_id": msg_id,
+                    "item_index": item["item_index"],
+                    "publish_time": times[(msg_id, pos)],
+                    "outcome": item["outcome"],
+                    "item_text": item["item_text"],
+                    "user_text": None if item["outcome"] == "malformed" else _text_or_none(rec, "user_id"),
+                    "product_text": None if item["outcome"] == "malformed" else _text_or_none(rec, "product_id"),
+                    "user_id": item.get("user_key"),
+                    "product_id": item.get("product_key"),
+                    "user_name": ua[0],
+                    "user_email": ua[1],
+                    "product_name": pa[0],
+                    "product_category": pa[1],
+                    "transaction_amount": item.get("amount"),
+                    "transaction_time": parse_time(rec.get("transaction_time")),
+                    "amount_text": item.get("amount_text"),
+                }
+            )
+    return pd.DataFrame(rows)
+
+
+def _text_or_none(record, field):
+    v = record.get(field)
+    if v is None:
+        return None
+    return v if isinstance(v, str) else json.dumps(v)
