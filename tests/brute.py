@@ -168,6 +168,8 @@ def load_folder(folder):
     import pandas as pd
 
     topic = pd.read_parquet(os.path.join(folder, "topic_messages.parquet"))
+    if topic.publish_time.dt.tz is None:
+        topic["publish_time"] = topic.publish_time.dt.tz_localize("UTC")
     users = pd.read_parquet(os.path.join(folder, "user_lookup.parquet"))
     products = pd.read_parquet(os.path.join(folder, "product_lookup.parquet"))
     u = collapse(users.astype(object).where(users.notna(), None).itertuples(index=False, name=None))

@@ -29,6 +29,17 @@ def _item(index, malformed, text, variant) -> Column:
     )
 
 
+def element_text(element: Column, raw: Column, index: Column) -> Column:
+    """JSON text of an array element.
+
+    Objects keep the text ``from_json`` gives them (numbers as written, so
+    ``97.0`` stays a float); other elements are printed from their VARIANT.
+    """
+    return F.when(json_type(element) == "object", F.coalesce(F.get(raw, index), F.to_json(element))).otherwise(
+        F.to_json(element)
+    )
+
+
 def items_of_payload(value: Column) -> Column:
     """Array of item structs ``(item_index, malformed, item_text, item)`` for a BINARY payload.
 
@@ -43,12 +54,13 @@ def items_of_payload(value: Column) -> Column:
     no_variant = F.lit(None).cast("variant")
 
     elements = parsed.cast("array<variant>")
+    raw = F.from_json(F.when(first == "[", text), "array<string>")
     element_items = F.transform(
         elements,
         lambda e, i: F.struct(
             i.cast("int").alias("item_index"),
             (json_type(e) != "object").alias("malformed"),
-            F.to_json(e).alias("item_text"),
+            element_text(e, raw, i).alias("item_text"),
             F.when(json_type(e) == "object", e).alias("item"),
         ),
     )

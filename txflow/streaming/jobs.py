@@ -13,14 +13,14 @@ from __future__ import annotations
 import os
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from txflow.operators.routing import ACCEPTED, UNKNOWN_PRODUCT, UNKNOWN_USER
 from txflow.session import prepare
-from txflow.sources.tables import read_product_lookup, read_user_lookup, table_path, TOPIC
+from txflow.sources.tables import TOPIC, read_product_lookup, read_user_lookup, table_path
 from txflow.streaming.common import (
     drain,
     new_run_dir,
@@ -35,7 +35,6 @@ from txflow.streaming.enrichment import run_enrichment
 HOUR = "1 hour"
 CLOSE_AFTER = "2 hours"
 SESSION_GAP_MICROS = 30 * 60 * 1_000_000
-DEDUP_HORIZON = "7 days"
 ALERT_MIN_ITEMS = 5
 
 
@@ -50,6 +49,7 @@ def _start_update(stream: DataFrame, out_dir: str, checkpoint: str) -> Streaming
 
 
 def _inputs(spark: SparkSession, folder: str):
+    """Topic path and lookup snapshots of a folder of tables."""
     prepare(spark)
     users, products = snapshot_lookups(spark, read_user_lookup(spark, folder), read_product_lookup(spark, folder))
     return table_path(folder, TOPIC), users, products
@@ -58,7 +58,7 @@ def _inputs(spark: SparkSession, folder: str):
 # ---------------------------------------------------------------- enrichment
 
 
-def enrich_topic_stream(spark: SparkSession, folder: str) -> DataFrame:
+def enrich_topic_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Drain the topic through the two-table enrichment stream into fresh tables; return transaction_data."""
     prepare(spark)
     run = new_run_dir(spark, "enrich")
@@ -69,6 +69,7 @@ def enrich_topic_stream(spark: SparkSession, folder: str) -> DataFrame:
         read_product_lookup(spark, folder),
         os.path.join(run, "tables"),
         os.path.join(run, "checkpoint"),
+        max_files_per_trigger=max_files_per_trigger,
     )
 
 
@@ -93,10 +94,10 @@ def category_revenue_hourly_stream(routed: DataFrame) -> tuple[DataFrame, DataFr
     return counted, late
 
 
-def stream_category_revenue_hourly(spark: SparkSession, folder: str) -> DataFrame:
+def stream_category_revenue_hourly(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     topic, users, products = _inputs(spark, folder)
     run = new_run_dir(spark, "category-hourly")
-    counted, late = category_revenue_hourly_stream(routed_stream(spark, topic, users, products))
+    counted, late = category_revenue_hourly_stream(routed_stream(spark, topic, users, products, max_files_per_trigger=max_files_per_trigger))
     drain(_start_update(counted, os.path.join(run, "out"), os.path.join(run, "ckpt")))
     late_q = (
         late.writeStream.format("parquet")
@@ -114,10 +115,10 @@ def stream_category_revenue_hourly(spark: SparkSession, folder: str) -> DataFram
     )
 
 
-def stream_error_rate_sliding(spark: SparkSession, folder: str) -> DataFrame:
+def stream_error_rate_sliding(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     topic, users, products = _inputs(spark, folder)
     run = new_run_dir(spark, "error-rate")
-    routed = routed_stream(spark, topic, users, products)
+    routed = routed_stream(spark, topic, users, products, max_files_per_trigger=max_files_per_trigger)
     w = F.window("publish_time", "60 minutes", "15 minutes")
     rates = routed.groupBy(w.alias("_w")).agg(
         F.count(F.lit(1)).alias("items"), F.count(F.when(F.col("outcome") != ACCEPTED, 1)).alias("rejected")
@@ -129,10 +130,10 @@ def stream_error_rate_sliding(spark: SparkSession, folder: str) -> DataFrame:
     return latest.withColumn("reject_rate", F.col("rejected") / F.col("items"))
 
 
-def stream_unknown_key_alerts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_unknown_key_alerts(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     topic, users, products = _inputs(spark, folder)
     run = new_run_dir(spark, "unknown-alerts")
-    routed = routed_stream(spark, topic, users, products)
+    routed = routed_stream(spark, topic, users, products, max_files_per_trigger=max_files_per_trigger)
     keyed = routed.where(F.col("outcome").isin(UNKNOWN_USER, UNKNOWN_PRODUCT)).select(
         "publish_time",
         F.when(F.col("outcome") == UNKNOWN_USER, F.lit("user")).otherwise(F.lit("product")).alias("key_kind"),
@@ -158,10 +159,10 @@ def stream_unknown_key_alerts(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- per-key state
 
 
-def stream_running_user_totals(spark: SparkSession, folder: str) -> DataFrame:
+def stream_running_user_totals(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     topic, users, products = _inputs(spark, folder)
     run = new_run_dir(spark, "user-totals")
-    routed = routed_stream(spark, topic, users, products)
+    routed = routed_stream(spark, topic, users, products, max_files_per_trigger=max_files_per_trigger)
     totals = (
         routed.where(F.col("outcome") == ACCEPTED)
         .groupBy(F.col("user_key").alias("user_id"))
@@ -180,16 +181,24 @@ def stream_running_user_totals(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def stream_dedup_messages(spark: SparkSession, folder: str, horizon: str = DEDUP_HORIZON) -> DataFrame:
-    """Pass each message id once; copies within ``horizon`` of publish time are dropped.
+def stream_dedup_messages(
+    spark: SparkSession, folder: str, horizon: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Pass each message id once, also across restarts (the ids live in the checkpoint's state store).
 
-    The state keeps ids for ``horizon`` behind the newest publish time seen,
-    so it stays bounded on an endless topic.
+    By default every id ever seen is kept, which is exact for a topic read in
+    any order; the state is spread over the shuffle partitions by id.  With
+    ``horizon`` (e.g. ``"7 days"``) ids are forgotten that far behind the
+    newest publish time, which bounds the state but drops rows arriving
+    later than that - only for topics delivered roughly in publish order.
     """
     prepare(spark)
     run = new_run_dir(spark, "dedup")
-    messages = topic_stream(spark, table_path(folder, TOPIC))
-    passed = messages.withWatermark("publish_time", horizon).dropDuplicatesWithinWatermark(["msg_id"])
+    messages = topic_stream(spark, table_path(folder, TOPIC), max_files_per_trigger)
+    if horizon:
+        passed = messages.withWatermark("publish_time", horizon).dropDuplicatesWithinWatermark(["msg_id"])
+    else:
+        passed = messages.dropDuplicates(["msg_id"])
     out = os.path.join(run, "topic")
     q = (
         passed.writeStream.format("parquet")
@@ -240,10 +249,10 @@ def _merge_sessions(key, batches, state: GroupState):
     )
 
 
-def stream_user_sessions(spark: SparkSession, folder: str) -> DataFrame:
+def stream_user_sessions(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     topic, users, products = _inputs(spark, folder)
     run = new_run_dir(spark, "sessions")
-    routed = routed_stream(spark, topic, users, products)
+    routed = routed_stream(spark, topic, users, products, max_files_per_trigger=max_files_per_trigger)
     rows = routed.where((F.col("outcome") == ACCEPTED) & F.col("transaction_time").isNotNull()).select(
         F.col("user_key").alias("user_id"), F.unix_micros("transaction_time").alias("t"), "amount"
     )
@@ -252,8 +261,6 @@ def stream_user_sessions(spark: SparkSession, folder: str) -> DataFrame:
     )
     drain(_start_update(sessions, os.path.join(run, "out"), os.path.join(run, "ckpt")))
     latest = read_latest(spark, os.path.join(run, "out"), ["user_id"], SESSION_OUT)
-    from pyspark.sql import Window
-
     return latest.withColumn(
         "session_no", F.row_number().over(Window.partitionBy("user_id").orderBy("session_start")).cast("int")
     ).select("user_id", "session_no", "session_start", "session_end", "transactions", "amount")
