@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF, IDF, IndexToString, RegexTokenizer, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -66,13 +66,16 @@ def canonical_categories(products: DataFrame) -> DataFrame:
 
 
 def category_model(training: DataFrame):
-    """(label indexer, fitted name-to-category pipeline)."""
+    """(label indexer, fitted name-to-category pipeline).
+
+    Names are split into letter-only words (model numbers carry no signal)
+    and counted into a hashed bag of words for multinomial naive Bayes.
+    """
     indexer = StringIndexer(inputCol="label", outputCol="_y", handleInvalid="skip").fit(training)
     pipeline = Pipeline(
         stages=[
-            RegexTokenizer(inputCol="product_name", outputCol="_tokens", pattern=r"[^\p{L}\p{N}]+", toLowercase=True),
-            HashingTF(inputCol="_tokens", outputCol="_tf", numFeatures=1 << 16),
-            IDF(inputCol="_tf", outputCol="_features"),
+            RegexTokenizer(inputCol="product_name", outputCol="_tokens", pattern=r"[^\p{L}]+", toLowercase=True),
+            HashingTF(inputCol="_tokens", outputCol="_features", numFeatures=1 << 16),
             NaiveBayes(featuresCol="_features", labelCol="_y", predictionCol="_pred", smoothing=1.0),
         ]
     ).fit(indexer.transform(training))
