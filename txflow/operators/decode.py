@@ -6,8 +6,9 @@ whole API response (a JSON array of records) or garbage.  Decoding yields one
 element (none when empty), and anything else is one malformed item.  Items
 keep the message id and publish time, so every delivery of a message counts.
 
-The work is one ``try_parse_json`` per payload and a generator that inlines
-the items; nothing leaves the JVM.
+Each payload is parsed once with ``try_parse_json``, below a generator that
+emits the items; per-item work only touches the item's own element.  Nothing
+leaves the JVM.
 """
 
 from __future__ import annotations
@@ -17,65 +18,74 @@ from pyspark.sql import functions as F
 
 from txflow.functions.records import json_type
 
-ITEM_COLUMNS = ("item_index", "malformed", "item_text", "item")
 
-
-def _item(index, malformed, text, variant) -> Column:
-    return F.struct(
-        F.lit(index).cast("int").alias("item_index") if isinstance(index, int) else index.cast("int").alias("item_index"),
-        F.lit(malformed).alias("malformed") if isinstance(malformed, bool) else malformed.alias("malformed"),
-        text.alias("item_text"),
-        variant.alias("item"),
-    )
-
-
-def element_text(element: Column, raw: Column, index: Column) -> Column:
-    """JSON text of an array element.
+def element_text(element: Column, kind: Column, raw: Column, index: Column) -> Column:
+    """JSON text of an array element of the given kind.
 
     Objects keep the text ``from_json`` gives them (numbers as written, so
     ``97.0`` stays a float); other elements are printed from their VARIANT.
     """
-    return F.when(json_type(element) == "object", F.coalesce(F.get(raw, index), F.to_json(element))).otherwise(
-        F.to_json(element)
-    )
+    return F.when(kind == "object", F.coalesce(F.get(raw, index), F.to_json(element))).otherwise(F.to_json(element))
 
 
-def items_of_payload(value: Column) -> Column:
-    """Array of item structs ``(item_index, malformed, item_text, item)`` for a BINARY payload.
+def split_json(df: DataFrame, text: str, keep: list[str]) -> DataFrame:
+    """One row per element of a JSON text column.
 
-    ``item`` is the parsed VARIANT of a well-formed item (NULL when malformed).
-    Bytes that are not UTF-8 become one malformed item whose text is their
-    standard base64; other unparseable payloads keep their decoded text.
+    Adds ``_text, _parsed, _shape, _raw, _pos, _elem, _kind``.  ``_shape`` is
+    'array', 'object', 'scalar' or 'invalid' for the whole text; an array
+    gives one row per element, anything else one row with a NULL element.
+    An empty array gives one row with NULL ``_pos`` (consumers drop it, or
+    count it as an input without elements).  ``_kind`` is the element's JSON
+    type.  The text is parsed once, below the generator, so per-element work
+    never re-parses the whole text.
     """
-    text = value.cast("string")
-    utf8 = F.is_valid_utf8(text)
-    parsed = F.try_parse_json(F.when(utf8, text))
-    first = F.regexp_extract(text, r"^[ \t\r\n]*(.)", 1)
-    no_variant = F.lit(None).cast("variant")
-
-    elements = parsed.cast("array<variant>")
-    raw = F.from_json(F.when(first == "[", text), "array<string>")
-    element_items = F.transform(
-        elements,
-        lambda e, i: F.struct(
-            i.cast("int").alias("item_index"),
-            (json_type(e) != "object").alias("malformed"),
-            element_text(e, raw, i).alias("item_text"),
-            F.when(json_type(e) == "object", e).alias("item"),
+    staged = df.select(*keep, F.col(text).alias("_text"), F.try_parse_json(F.col(text)).alias("_parsed"))
+    first = F.regexp_extract(F.col("_text"), r"^[ \t\r\n]*(.)", 1)
+    shape = (
+        F.when(F.col("_parsed").isNull(), F.lit("invalid"))
+        .when(first == "[", F.lit("array"))
+        .when(first == "{", F.lit("object"))
+        .otherwise(F.lit("scalar"))
+    )
+    staged = staged.withColumn("_shape", shape)
+    staged = staged.withColumn(
+        "_raw", F.from_json(F.when(F.col("_shape") == "array", F.col("_text")), "array<string>")
+    ).withColumn(
+        "_elems",
+        F.when(F.col("_shape") == "array", F.col("_parsed").cast("array<variant>")).otherwise(
+            F.array(F.lit(None).cast("variant"))
         ),
     )
-    return (
-        F.when(~utf8, F.array(_item(0, True, F.base64(value), no_variant)))
-        .when(parsed.isNull(), F.array(_item(0, True, text, no_variant)))
-        .when(first == "{", F.array(_item(0, False, text, parsed)))
-        .when(first == "[", element_items)
-        .otherwise(F.array(_item(0, True, text, no_variant)))
+    exploded = staged.select(
+        *keep, "_text", "_parsed", "_shape", "_raw", F.posexplode_outer("_elems").alias("_pos", "_elem")
     )
+    return exploded.withColumn("_kind", json_type(F.col("_elem")))
 
 
 def decode_items(messages: DataFrame, keep: tuple[str, ...] = ("msg_id", "publish_time")) -> DataFrame:
-    """Messages to items, with the parsed VARIANT of each well-formed item in ``item``."""
-    return messages.select(*keep, F.inline(items_of_payload(F.col("value"))))
+    """Messages to items: ``keep`` columns plus ``item_index, malformed, item_text, item``.
+
+    ``item`` is the parsed VARIANT of a well-formed item (NULL when malformed).
+    Bytes that are not UTF-8 become one malformed item whose text is their
+    standard base64; other unparseable payloads keep their decoded text.
+    """
+    keep = list(keep)
+    text = F.col("value").cast("string")
+    staged = messages.select(*keep, "value", F.when(F.is_valid_utf8(text), text).alias("_utf8"))
+    split = split_json(staged, "_utf8", keep + ["value"]).where(F.col("_pos").isNotNull())
+    in_array = F.col("_shape") == "array"
+    return split.select(
+        *keep,
+        F.col("_pos").cast("int").alias("item_index"),
+        F.when(in_array, F.col("_kind") != "object").otherwise(F.col("_shape") != "object").alias("malformed"),
+        F.when(F.col("_text").isNull(), F.base64("value"))
+        .when(in_array, element_text(F.col("_elem"), F.col("_kind"), F.col("_raw"), F.col("_pos")))
+        .otherwise(F.col("_text"))
+        .alias("item_text"),
+        F.when(in_array & (F.col("_kind") == "object"), F.col("_elem"))
+        .when(F.col("_shape") == "object", F.col("_parsed"))
+        .alias("item"),
+    )
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:

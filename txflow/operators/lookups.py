@@ -44,15 +44,24 @@ def collapse(table: DataFrame, lookup: Lookup) -> DataFrame:
     )
 
 
-def join_side(collapsed: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_MAX_ROWS) -> DataFrame:
+def join_side(
+    collapsed: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_MAX_ROWS, rows: int | None = None
+) -> DataFrame:
     """The collapsed lookup, hinted for broadcast when its row count is within the bound.
 
-    The count runs on the lookup alone, which is small next to the topic.
+    ``rows`` may give an upper bound known already (the raw lookup's row
+    count, which collapsing can only lower); otherwise the collapsed lookup is
+    counted.  Either count runs on the lookup alone, small next to the topic.
     """
-    rows = collapsed.count()
+    rows = collapsed.count() if rows is None else rows
     return F.broadcast(collapsed) if rows <= max_broadcast_rows else collapsed
 
 
+def lookup_side(table: DataFrame, lookup: Lookup, max_broadcast_rows: int = DEFAULT_BROADCAST_MAX_ROWS) -> DataFrame:
+    """Collapse a raw lookup and choose broadcast or shuffle join by its raw row count."""
+    return join_side(collapse(table, lookup), max_broadcast_rows, rows=table.count())
+
+
 def probe(
     items: DataFrame,
     side: DataFrame,

@@ -35,7 +35,9 @@ def run_cycle(
     prepare(spark)
     cycle_id = cycle_id or uuid.uuid4().hex
     responses = answered(api_responses).select(
-        F.lit("api").alias("source"), F.col("fetch_id").cast("string").alias("source_ref"), F.array("body").alias("messages")
+        F.lit("api").alias("source"), F.col("fetch_id").cast("string").alias("source_ref"),
+        F.lit(0).cast("bigint").alias("position"),
+        F.col("body").alias("text"),
     )
     published = publish(to_messages(responses, cycle_id), topic_dir)
     drain(start_enrichment(spark, topic_dir, users, products, tables_root, checkpoint))

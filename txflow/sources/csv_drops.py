@@ -26,12 +26,16 @@ def is_load(path):
 
 
 def parsed_files(drops: DataFrame) -> DataFrame:
-    """Per file: ``path, header (values), rows`` where rows is ARRAY<ARRAY<STRING>> of later records' values."""
-    recs = records(F.col("body"))
-    return drops.select(
+    """Per file: ``path, header (values), rows`` where rows is ARRAY<ARRAY<STRING>> of later records' values.
+
+    The records are found once per file (one projection), then split into
+    the header and the rest.
+    """
+    found = drops.select("path", records(F.col("body")).alias("_recs"))
+    return found.select(
         "path",
-        F.transform(F.slice(recs, 1, 1), fields)[0].alias("header"),
-        F.transform(F.slice(recs, 2, 2147483646), fields).alias("rows"),
+        fields(F.col("_recs")[0]).alias("header"),
+        F.transform(F.slice("_recs", 2, 2147483646), fields).alias("rows"),
     )
 
 
@@ -46,20 +50,26 @@ def export_records(drops: DataFrame) -> DataFrame:
     )
 
 
-def export_messages_per_file(drops: DataFrame) -> DataFrame:
-    """Per export file: the JSON text of each record, one member per header column.
+def export_message_rows(drops: DataFrame) -> DataFrame:
+    """``source, source_ref, position, first, text``: one row per export record, as its JSON message text.
 
-    Values are the field text unchanged; empty or missing fields are JSON null;
-    surplus fields are dropped.
+    Each record becomes one object with one member per header column: the
+    field text unchanged, empty or missing fields as JSON null, surplus
+    fields dropped.  A file without records gives one row with NULL text.
+    The header is parsed below the generator, once per file.
     """
     files = parsed_files(drops.where(is_export(F.col("path"))))
-    as_json = F.transform(
-        F.col("rows"),
-        lambda values: F.to_json(
-            F.map_from_arrays(F.col("header"), F.transform(F.col("header"), lambda h, i: F.get(values, i)))
-        ),
+    exploded = files.select("path", "header", F.posexplode_outer("rows").alias("_pos", "_values"))
+    as_object = F.map_from_arrays(
+        F.col("header"), F.transform(F.col("header"), lambda h, i: F.get(F.col("_values"), i))
+    )
+    return exploded.select(
+        F.lit("csv").alias("source"),
+        F.col("path").alias("source_ref"),
+        F.coalesce(F.col("_pos"), F.lit(0)).cast("bigint").alias("position"),
+        F.coalesce(F.col("_pos"), F.lit(0)).eqNullSafe(0).alias("first"),
+        F.when(F.col("_pos").isNotNull(), F.to_json(as_object)).alias("text"),
     )
-    return files.select(F.lit("csv").alias("source"), F.col("path").alias("source_ref"), as_json.alias("messages"))
 
 
 def file_audit(drops: DataFrame) -> DataFrame:

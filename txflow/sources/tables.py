@@ -26,9 +26,22 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over the cluster's cores when it yields fewer splits than there are cores.
+
+    A large table already has many more splits than cores and is left as it
+    is (no shuffle); a small table stored as one row group would otherwise
+    decode in a single task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_topic(spark: SparkSession, folder: str) -> DataFrame:
     """Topic messages: ``msg_id BIGINT, publish_time TIMESTAMP, value BINARY``."""
-    return read_table(spark, folder, TOPIC).select("msg_id", "publish_time", "value")
+    return spread(read_table(spark, folder, TOPIC).select("msg_id", "publish_time", "value"))
 
 
 def read_user_lookup(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,8 +53,10 @@ def read_product_lookup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_csv_files(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, CSV_FILES).select("path", "modified_at", "body")
+    """CSV drops, one row per file; parsing a file is per-row work, so few splits are spread."""
+    return spread(read_table(spark, folder, CSV_FILES).select("path", "modified_at", "body"))
 
 
 def read_api_responses(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, API_RESPONSES)
+    """API fetch log, one row per fetch; bodies are parsed per row, so few splits are spread."""
+    return spread(read_table(spark, folder, API_RESPONSES))

@@ -17,19 +17,20 @@ MESSAGE_SCHEMA = "msg_id bigint, publish_time timestamp, value binary"
 
 
 def to_messages(texts: DataFrame, run_id: str, publish_time: Column | None = None) -> DataFrame:
-    """From ``source, source_ref, messages ARRAY<STRING>`` rows: one message row per text.
+    """From ``source, source_ref, position, text`` rows (one per message): message rows.
 
-    Keeps ``source`` and ``source_ref`` beside the message columns.
+    Keeps ``source`` and ``source_ref`` beside ``msg_id, publish_time, value``.
+    The id hashes the run, the reference and the record's position in it, so
+    a retried task writes the same ids and no shuffle is needed.
     """
     at = F.current_timestamp() if publish_time is None else publish_time
-    exploded = texts.select("source", "source_ref", F.posexplode("messages").alias("_pos", "_text"))
-    msg_id = F.xxhash64(F.lit(run_id), "source", "source_ref", "_pos").bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF))
-    return exploded.select(
+    msg_id = F.xxhash64(F.lit(run_id), "source", "source_ref", "position").bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF))
+    return texts.select(
         "source",
         "source_ref",
         msg_id.alias("msg_id"),
         at.cast("timestamp").alias("publish_time"),
-        F.encode("_text", "UTF-8").alias("value"),
+        F.encode("text", "UTF-8").alias("value"),
     )
 
 
