@@ -18,12 +18,16 @@ def value_counts(df: DataFrame, group: str, value: str) -> DataFrame:
 
 
 def nearest_rank(counts: DataFrame, group: str, value: str, percents: dict[str, int | float]) -> DataFrame:
-    """From (group, value, _n) counts: one row per group with ``transactions`` and each named percentile."""
+    """From (group, value, _n) counts: one row per group.
+
+    Columns: the group, ``transactions``, ``min_<value>``, ``max_<value>`` and
+    each named percentile.
+    """
     w = Window.partitionBy(group).orderBy(value)
     running = counts.withColumn("_run", F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, 0))).withColumn(
         "_total", F.sum("_n").over(Window.partitionBy(group))
     )
-    aggs = [F.first("_total").alias("transactions")]
+    aggs = [F.first("_total").alias("transactions"), F.min(value).alias(f"min_{value}"), F.max(value).alias(f"max_{value}")]
     for name, p in percents.items():
         aggs.append(F.min(F.when(F.col("_run") * 100 >= F.col("_total") * F.lit(p), F.col(value))).alias(name))
     return running.groupBy(group).agg(*aggs)

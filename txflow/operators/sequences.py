@@ -5,7 +5,8 @@ time is cut into buckets (an hour by default) and the windows run per
 (key, bucket); what crosses a bucket boundary - the total so far, the last
 time seen, the number of sessions begun - is carried by a small table with
 one row per (key, bucket), ordered per key.  A key holding a third of all
-rows is then spread over as many tasks as it has buckets.
+rows is then spread over as many tasks as it has buckets.  The narrow input
+is checkpointed once, since every step reads it again.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from txflow.session import materialize
+
 DEFAULT_BUCKET_SECONDS = 3600
 
 
@@ -32,7 +35,7 @@ def running_total(
     rows: DataFrame, key: str, time: str, value: str, out: str = "running_total", bucket_seconds: int = DEFAULT_BUCKET_SECONDS
 ) -> DataFrame:
     """Add ``out`` = sum of ``value`` over rows of the same key with time at or before this row's."""
-    rows = rows.withColumn("_b", _bucket(time, bucket_seconds))
+    rows = materialize(rows.withColumn("_b", _bucket(time, bucket_seconds)))
     per_bucket = rows.groupBy(key, "_b").agg(F.sum(value).alias("_bsum"))
     offsets = per_bucket.select(
         key,
@@ -65,7 +68,7 @@ def gap_sessions(
     Rows at the same (key, time) are counted together first.
     """
     points = rows.groupBy(key, time).agg(F.count(F.lit(1)).alias("_n"), F.sum(value).alias("_s"))
-    points = points.withColumn("_b", _bucket(time, bucket_seconds))
+    points = materialize(points.withColumn("_b", _bucket(time, bucket_seconds)))
     inside = Window.partitionBy(key, "_b").orderBy(time)
     points = points.withColumn("_prev", F.lag(time).over(inside))
 

@@ -23,6 +23,7 @@ from txflow.operators.routing import (
 )
 from txflow.operators.sequences import gap_sessions, running_total
 from txflow.plans.enrichment import routed_items
+from txflow.session import materialize
 
 SESSION_GAP_SECONDS = 30 * 60
 CANDIDATE_THRESHOLDS = (0.0, 5.0, 10.0, 20.0, 50.0, 100.0)
@@ -77,11 +78,13 @@ def hourly_outcome_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def _ranked_unknown(spark: SparkSession, folder: str, outcome: str, id_col: str, key_name: str) -> DataFrame:
     rows = routed_items(spark, folder).where(F.col("outcome") == outcome)
-    per_id = rows.groupBy(F.coalesce(F.col(id_col), F.lit("None")).alias(key_name)).agg(
-        F.count(F.lit(1)).alias("items"),
-        F.count_distinct("msg_id").alias("distinct_messages"),
-        F.min("publish_time").alias("first_seen"),
-        F.max("publish_time").alias("last_seen"),
+    per_id = materialize(
+        rows.groupBy(F.coalesce(F.col(id_col), F.lit("None")).alias(key_name)).agg(
+            F.count(F.lit(1)).alias("items"),
+            F.count_distinct("msg_id").alias("distinct_messages"),
+            F.min("publish_time").alias("first_seen"),
+            F.max("publish_time").alias("last_seen"),
+        )
     )
     ranked = global_row_number(per_id, [F.col("items").desc(), F.col(key_name).asc()])
     return ranked.select("rank", key_name, "items", "distinct_messages", "first_seen", "last_seen")
@@ -144,23 +147,26 @@ def amount_percentiles_by_category(spark: SparkSession, folder: str) -> DataFram
     rows = accepted(spark, folder)
     counts = value_counts(rows, "product_category", "transaction_amount")
     pct = nearest_rank(counts, "product_category", "transaction_amount", {"p50": 50, "p90": 90, "p99": 99})
-    extremes = counts.groupBy("product_category").agg(
-        F.min("transaction_amount").alias("min_amount"), F.max("transaction_amount").alias("max_amount")
-    )
-    return pct.join(extremes, pct["product_category"].eqNullSafe(extremes["product_category"])).select(
-        pct["product_category"],
+    return pct.select(
+        "product_category",
         F.col("transactions").cast("bigint").alias("transactions"),
-        "min_amount",
+        F.col("min_transaction_amount").alias("min_amount"),
         "p50",
         "p90",
         "p99",
-        "max_amount",
+        F.col("max_transaction_amount").alias("max_amount"),
     )
 
 
 def amount_outliers_by_category(spark: SparkSession, folder: str, k: float = 5.0) -> DataFrame:
-    """Rows with |amount - median| > k * MAD of their category (nearest-rank median and MAD)."""
-    rows = accepted(spark, folder)
+    """Rows with |amount - median| > k * MAD of their category (nearest-rank median and MAD).
+
+    The narrow accepted rows are checkpointed: the statistics and the flagging
+    both read them.
+    """
+    rows = materialize(
+        accepted(spark, folder).select("msg_id", "item_index", "product_category", "transaction_amount")
+    )
     counts = value_counts(rows, "product_category", "transaction_amount")
     medians = nearest_rank(counts, "product_category", "transaction_amount", {"median": 50}).select(
         "product_category", "median"
@@ -229,7 +235,7 @@ def category_revenue_share(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_revenue_change(spark: SparkSession, folder: str) -> DataFrame:
     """Days are bounded by the time span, so the calendar and its lag window are small."""
-    per_day = (
+    per_day = materialize(
         accepted(spark, folder)
         .where(F.col("transaction_time").isNotNull())
         .groupBy(utc_date(F.col("transaction_time")).alias("day"))

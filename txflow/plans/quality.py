@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from txflow.operators.decode import decode_items
 from txflow.operators.lookups import PRODUCTS, USERS, Lookup
 from txflow.operators.routing import record_fields
-from txflow.session import prepare
+from txflow.session import materialize, prepare
 from txflow.sources.tables import read_product_lookup, read_topic, read_user_lookup
 
 def _duplicate_keys(table: DataFrame, lookup: Lookup) -> DataFrame:
@@ -95,8 +95,8 @@ def hot_key_share(spark: SparkSession, folder: str, min_share: float = 0.01) ->
     """User and product ids carried by at least ``min_share`` of well-formed items.
 
     Counts per (kind, key) combine map-side; the number of well-formed items
-    comes from the same counts (the NULL-key groups included), so the topic
-    is read once.
+    comes from the same counts (the NULL-key groups included), checkpointed
+    once, so the topic is read once.
     """
     prepare(spark)
     items = record_fields(decode_items(read_topic(spark, folder)).where(~F.col("malformed")))
@@ -108,7 +108,7 @@ def hot_key_share(spark: SparkSession, folder: str, min_share: float = 0.01) ->
             )
         )
     )
-    counts = keyed.groupBy("key_kind", "key").agg(F.count(F.lit(1)).alias("items"))
+    counts = materialize(keyed.groupBy("key_kind", "key").agg(F.count(F.lit(1)).alias("items")))
     total = counts.where(F.col("key_kind") == "user").agg(F.sum("items").alias("_n")).withColumn("_one", F.lit(1))
     return (
         counts.where(F.col("key").isNotNull())

@@ -70,3 +70,14 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique path under the checkpoint folder for an intermediate table."""
     base = checkpoint_dir(spark)
     return os.path.join(base, f"{name}-{os.urandom(6).hex()}")
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder now and return a DataFrame reading it back.
+
+    For intermediate results that a job reads several times: each later read
+    scans the written files instead of recomputing the lineage, and a lost
+    executor never forces the whole lineage to be replayed.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

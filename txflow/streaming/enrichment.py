@@ -1,6 +1,7 @@
 """The continuous enrichment job: topic -> transaction_data and error_logs.
 
-Each micro-batch is routed once (persisted), then written to both tables
+Each micro-batch is decoded and routed once (persisted; a batch read as
+fewer splits than the cluster has cores is spread first), then written to both tables
 under the load id ``<query id>-<batch id>``.  Both writes replace only their
 own load partition, so a batch replayed after a failure - even one between
 the two writes - rewrites the same partitions instead of adding rows, and a
@@ -18,10 +19,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from txflow.operators.routing import DEFAULT_THRESHOLD, error_rows, transaction_rows
+from txflow.operators.decode import decode_items
+from txflow.operators.routing import DEFAULT_THRESHOLD, error_rows, route, transaction_rows
 from txflow.session import prepare
+from txflow.sources.tables import spread
 from txflow.sources.warehouse import LOAD_COLUMN, append_errors, append_transactions, read_transactions
-from txflow.streaming.common import drain, routed_stream, snapshot_lookups
+from txflow.streaming.common import drain, snapshot_lookups, topic_stream
 
 
 def query_id(spark: SparkSession, checkpoint: str) -> str:
@@ -53,14 +56,14 @@ def start_enrichment(
     """
     prepare(spark)
     user_side, product_side = snapshot_lookups(spark, users, products)
-    stream = routed_stream(spark, topic_path, user_side, product_side, threshold, max_files_per_trigger)
+    stream = topic_stream(spark, topic_path, max_files_per_trigger)
     state: dict[str, str] = {}
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         if "id" not in state:
             state["id"] = query_id(batch.sparkSession, checkpoint)
         load_id = f"{state['id']}-{batch_id}"
-        routed = batch.persist()
+        routed = route(decode_items(spread(batch)), user_side, product_side, threshold).persist()
         try:
             append_transactions(transaction_rows(routed), tables_root, load_id)
             if between_writes is not None:
