@@ -32,9 +32,17 @@ def json_type(v: Column) -> Column:
 
     SQL NULL (an absent field) gives NULL.
     """
-    schema = F.schema_of_variant(v)
+    return json_type_of_schema(F.schema_of_variant(v))
+
+
+def json_type_of_schema(schema: Column) -> Column:
+    """Coarse JSON type from a ``schema_of_variant`` string (NULL stays NULL).
+
+    Compute the schema string once in its own column and pass that column
+    here: a conditional chain re-evaluates an inline expression per branch.
+    """
     return (
-        F.when(v.isNull(), F.lit(None).cast("string"))
+        F.when(schema.isNull(), F.lit(None).cast("string"))
         .when(schema.startswith("OBJECT"), F.lit("object"))
         .when(schema.startswith("ARRAY"), F.lit("array"))
         .when(schema == "STRING", F.lit("string"))

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txflow.functions.records import json_type
+from txflow.functions.records import json_type_of_schema
 
 
 def element_text(element: Column, kind: Column, raw: Column, index: Column) -> Column:
@@ -59,7 +59,8 @@ def split_json(df: DataFrame, text: str, keep: list[str]) -> DataFrame:
     exploded = staged.select(
         *keep, "_text", "_parsed", "_shape", "_raw", F.posexplode_outer("_elems").alias("_pos", "_elem")
     )
-    return exploded.withColumn("_kind", json_type(F.col("_elem")))
+    typed = exploded.withColumn("_elem_schema", F.schema_of_variant(F.col("_elem")))
+    return typed.withColumn("_kind", json_type_of_schema(F.col("_elem_schema"))).drop("_elem_schema")
 
 
 def decode_items(messages: DataFrame, keep: tuple[str, ...] = ("msg_id", "publish_time")) -> DataFrame:

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txflow.functions.records import ENRICHED_FIELDS, json_type, local_datetime_utc
+from txflow.functions.records import ENRICHED_FIELDS, local_datetime_utc
 from txflow.operators.lookups import PRODUCTS, USERS, probe
 
 DEFAULT_THRESHOLD = 10.0
@@ -46,15 +46,19 @@ TRANSACTION_COLUMNS = (
 )
 
 _INTEGER_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT)$"
+_NUMBER_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 _NUMERIC_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
 
 
-def _string_or_json(v: Column, kind: Column) -> Column:
-    """A member as text: a string's content, NULL for absent or null, else its JSON text."""
+def _kind_of(schema: Column) -> Column:
+    """Coarse JSON type from a ``schema_of_variant`` string (NULL for an absent member)."""
     return (
-        F.when(kind == "string", F.variant_get(v, "$", "string"))
-        .when(kind.isNull() | (kind == "null"), F.lit(None).cast("string"))
-        .otherwise(F.to_json(v))
+        F.when(schema.isNull(), F.lit(None).cast("string"))
+        .when(schema == "STRING", F.lit("string"))
+        .when(schema == "VOID", F.lit("null"))
+        .when(schema == "BOOLEAN", F.lit("boolean"))
+        .when(schema.rlike(_NUMBER_TYPE), F.lit("number"))
+        .otherwise(F.lit("other"))
     )
 
 
@@ -66,33 +70,40 @@ def record_fields(items: DataFrame) -> DataFrame:
     ``user_can``/``product_can``: whether the id may match a lookup key at all.
     ``amount_text``: the amount as Python would print it; ``amount``: its DOUBLE.
     ``transaction_time``: ISO local date-time text read as UTC.
+
+    The work is staged: members are extracted once, their types read once,
+    and only then combined, so no conditional branch repeats a lookup.
     """
-    item = F.col("item")
+    members = {"user": "user_id", "product": "product_id", "amount": "transaction_amount", "time": "transaction_time"}
+    staged = items.withColumns({f"_{k}": F.variant_get(F.col("item"), f"$.{m}", "variant") for k, m in members.items()})
+    staged = staged.withColumns({f"_{k}_schema": F.schema_of_variant(F.col(f"_{k}")) for k in members})
+    staged = staged.withColumns({f"_{k}_kind": _kind_of(F.col(f"_{k}_schema")) for k in members})
+    staged = staged.withColumns(
+        {f"_{k}_str": F.when(F.col(f"_{k}_kind") == "string", F.variant_get(F.col(f"_{k}"), "$", "string")) for k in members}
+    )
     cols = {}
     for name in ("user", "product"):
-        v = F.variant_get(item, f"$.{name}_id", "variant")
-        kind = json_type(v)
-        cols[f"{name}_text"] = _string_or_json(v, kind)
-        cols[f"{name}_key"] = F.when(kind == "string", F.variant_get(v, "$", "string"))
+        kind, text = F.col(f"_{name}_kind"), F.col(f"_{name}_str")
+        cols[f"{name}_text"] = (
+            F.when(kind == "string", text)
+            .when(kind.isNull() | (kind == "null"), F.lit(None).cast("string"))
+            .otherwise(F.to_json(F.col(f"_{name}")))
+        )
+        cols[f"{name}_key"] = text
         cols[f"{name}_can"] = ~F.col("malformed") & (kind.isNull() | kind.isin("string", "null"))
-
-    a = F.variant_get(item, "$.transaction_amount", "variant")
-    a_kind = json_type(a)
-    a_string = F.variant_get(a, "$", "string")
-    integral = F.schema_of_variant(a).rlike(_INTEGER_TYPE)
+    a, a_kind, a_text = F.col("_amount"), F.col("_amount_kind"), F.col("_amount_str")
+    integral = F.col("_amount_schema").rlike(_INTEGER_TYPE)
+    numeric_text = a_text.rlike(_NUMERIC_TEXT)
+    a_double = F.variant_get(a, "$", "double")
     cols["amount_text"] = (
-        F.when(a_kind == "string", a_string)
+        F.when(a_kind == "string", a_text)
         .when((a_kind == "number") & integral, F.to_json(a))
-        .when(a_kind == "number", F.variant_get(a, "$", "double").cast("string"))
-    )
-    cols["amount"] = F.when(a_kind == "number", F.variant_get(a, "$", "double")).when(
-        (a_kind == "string") & a_string.rlike(_NUMERIC_TEXT), a_string.try_cast("double")
-    )
-    t = F.variant_get(item, "$.transaction_time", "variant")
-    cols["transaction_time"] = local_datetime_utc(
-        F.when(json_type(t) == "string", F.variant_get(t, "$", "string"))
+        .when(a_kind == "number", a_double.cast("string"))
     )
-    return items.withColumns(cols)
+    cols["amount"] = F.when(a_kind == "number", a_double).when(numeric_text, a_text.try_cast("double"))
+    cols["transaction_time"] = local_datetime_utc(F.col("_time_str"))
+    scratch = [c for c in staged.columns if c.startswith("_") and c not in items.columns]
+    return staged.withColumns(cols).drop(*scratch)
 
 
 def outcome_column(threshold: float = DEFAULT_THRESHOLD) -> Column:
