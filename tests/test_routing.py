@@ -103,6 +103,16 @@ def test_null_key_user_row_matches_absent_id(spark):
     assert row.error_message == "Product ID None not found in product lookup"
 
 
+def test_undecodable_bytes_keep_their_base64(spark):
+    import base64
+
+    # Made-up payload: a long run of bytes that are not UTF-8.
+    payload = b"\xff\xfe" * 150
+    routed = _run(spark, [("B", payload, None, None)])
+    (row,) = routed.select("malformed", "item_text").collect()
+    assert row.malformed and row.item_text == base64.b64encode(payload).decode("ascii")
+
+
 def test_array_payload_items(spark):
     cases = [("A", b'[{"user_id":"u1","product_id":"p1","transaction_amount":20},3,"x",{"user_id":"zz"}]', None, None),
              ("B", b"[]", None, None)]

@@ -28,6 +28,11 @@ def element_text(element: Column, kind: Column, raw: Column, index: Column) -> C
     return F.when(kind == "object", F.coalesce(F.get(raw, index), F.to_json(element))).otherwise(F.to_json(element))
 
 
+def standard_base64(value: Column) -> Column:
+    """Standard base64 of bytes on one line (Spark's ``base64`` wraps long output MIME-style)."""
+    return F.regexp_replace(F.base64(value), r"[\r\n]", "")
+
+
 def split_json(df: DataFrame, text: str, keep: list[str]) -> DataFrame:
     """One row per element of a JSON text column.
 
@@ -79,7 +84,7 @@ def decode_items(messages: DataFrame, keep: tuple[str, ...] = ("msg_id", "publis
         *keep,
         F.col("_pos").cast("int").alias("item_index"),
         F.when(in_array, F.col("_kind") != "object").otherwise(F.col("_shape") != "object").alias("malformed"),
-        F.when(F.col("_text").isNull(), F.base64("value"))
+        F.when(F.col("_text").isNull(), standard_base64(F.col("value")))
         .when(in_array, element_text(F.col("_elem"), F.col("_kind"), F.col("_raw"), F.col("_pos")))
         .otherwise(F.col("_text"))
         .alias("item_text"),
