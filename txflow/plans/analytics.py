@@ -162,7 +162,9 @@ def amount_outliers_by_category(spark: SparkSession, folder: str, k: float = 5.0
     """Rows with |amount - median| > k * MAD of their category (nearest-rank median and MAD).
 
     The narrow accepted rows are checkpointed: the statistics and the flagging
-    both read them.
+    both read them.  The per-category statistics are joined without a
+    broadcast hint; adaptive execution broadcasts them once their real size
+    is known to be small.
     """
     rows = materialize(
         accepted(spark, folder).select("msg_id", "item_index", "product_category", "transaction_amount")
@@ -171,7 +173,7 @@ def amount_outliers_by_category(spark: SparkSession, folder: str, k: float = 5.0
     medians = nearest_rank(counts, "product_category", "transaction_amount", {"median": 50}).select(
         "product_category", "median"
     )
-    m = F.broadcast(medians.withColumnRenamed("product_category", "_cat"))
+    m = medians.withColumnRenamed("product_category", "_cat")
     deviations = (
         counts.join(m, counts["product_category"].eqNullSafe(F.col("_cat")))
         .groupBy("product_category", F.abs(F.col("transaction_amount") - F.col("median")).alias("_dev"))
@@ -183,7 +185,7 @@ def amount_outliers_by_category(spark: SparkSession, folder: str, k: float = 5.0
     stats = medians.join(mads, medians["product_category"].eqNullSafe(F.col("_cat2"))).select(
         F.col("product_category").alias("_cat"), "median", "mad"
     )
-    flagged = rows.join(F.broadcast(stats), rows["product_category"].eqNullSafe(F.col("_cat"))).where(
+    flagged = rows.join(stats, rows["product_category"].eqNullSafe(F.col("_cat"))).where(
         (F.col("mad") > 0) & (F.abs(F.col("transaction_amount") - F.col("median")) > F.lit(k) * F.col("mad"))
     )
     return flagged.select("msg_id", "item_index", "product_category", "transaction_amount", "median", "mad")

@@ -109,7 +109,10 @@ def error_log_entries(spark: SparkSession, folder: str, clock: Column | None = N
 
 
 def outcome_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Items per outcome, all six outcomes listed (0 included)."""
+    """Items per outcome, all six outcomes listed (0 included).
+
+    The counts have at most one row per outcome, so broadcasting them is bounded.
+    """
     counts = routed_items(spark, folder).groupBy("outcome").agg(F.count(F.lit(1)).alias("items"))
     names = spark.createDataFrame([(o,) for o in OUTCOMES], "outcome string")
     return names.join(F.broadcast(counts), "outcome", "left").select(

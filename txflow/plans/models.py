@@ -62,7 +62,7 @@ def canonical_categories(products: DataFrame) -> DataFrame:
     best = spellings.withColumn(
         "_r", F.row_number().over(Window.partitionBy("_fold").orderBy(F.col("_n").desc(), F.col("product_category")))
     ).where("_r = 1").select("_fold", F.col("product_category").alias("label"))
-    return folded.join(F.broadcast(best), "_fold").select("product_id", "product_name", "label")
+    return folded.join(best, "_fold").select("product_id", "product_name", "label")
 
 
 def category_model(training: DataFrame):
