@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what some jobs return, one file per job."""
+"""SQL statements (DuckDB dialect) stating what some jobs return, one file per job; tests compare the jobs with them."""
 
 from __future__ import annotations
 

@@ -2,7 +2,7 @@
 
 Publishing appends one file set per call; reading as a stream picks up new
 files as they land.  Message ids are 63-bit hashes of the publishing run,
-the source reference and the record position, so a retried publish of the
+the source_ref (file path or fetch id) and the record position, so a retried publish of the
 same run writes the same ids.
 """
 
@@ -20,7 +20,7 @@ def to_messages(texts: DataFrame, run_id: str, publish_time: Column | None = Non
     """From ``source, source_ref, position, text`` rows (one per message): message rows.
 
     Keeps ``source`` and ``source_ref`` beside ``msg_id, publish_time, value``.
-    The id hashes the run, the reference and the record's position in it, so
+    The id hashes the run, the source_ref and the record's position in it, so
     a retried task writes the same ids and no shuffle is needed.
     """
     at = F.current_timestamp() if publish_time is None else publish_time

@@ -90,14 +90,26 @@ def category_revenue_hourly_stream(routed: DataFrame) -> tuple[DataFrame, DataFr
     counted = rows.where(on_time).groupBy(
         F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"), "product_category"
     ).agg(F.count(F.lit(1)).alias("transactions"), F.sum("amount").alias("revenue"))
-    late = rows.where(~on_time).select("msg_id", "item_index", "publish_time", F.col("_w.start").alias("window_start"))
+    closes = F.col("_w.end") + F.expr(f"INTERVAL {CLOSE_AFTER}")
+    late = rows.where(~on_time).select(
+        "msg_id",
+        "item_index",
+        "product_category",
+        F.col("_w.start").alias("window_start"),
+        F.col("_w.end").alias("window_end"),
+        "publish_time",
+        ((F.unix_micros("publish_time") - F.unix_micros(closes)) / F.lit(1e6)).alias("late_by_seconds"),
+    )
     return counted, late
 
 
-def stream_category_revenue_hourly(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def _category_hourly_run(spark: SparkSession, folder: str, max_files_per_trigger: int | None) -> str:
+    """Drain the hourly category stream; counted windows go to ``out``, late items to ``late``."""
     topic, users, products = _inputs(spark, folder)
     run = new_run_dir(spark, "category-hourly")
-    counted, late = category_revenue_hourly_stream(routed_stream(spark, topic, users, products, max_files_per_trigger=max_files_per_trigger))
+    counted, late = category_revenue_hourly_stream(
+        routed_stream(spark, topic, users, products, max_files_per_trigger=max_files_per_trigger)
+    )
     drain(_start_update(counted, os.path.join(run, "out"), os.path.join(run, "ckpt")))
     late_q = (
         late.writeStream.format("parquet")
@@ -107,6 +119,12 @@ def stream_category_revenue_hourly(spark: SparkSession, folder: str, max_files_p
         .start()
     )
     drain(late_q)
+    return run
+
+
+def stream_category_revenue_hourly(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Hourly revenue per category by transaction time; items published after the hour's end + 2 hours are late."""
+    run = _category_hourly_run(spark, folder, max_files_per_trigger)
     return read_latest(
         spark,
         os.path.join(run, "out"),
@@ -115,6 +133,18 @@ def stream_category_revenue_hourly(spark: SparkSession, folder: str, max_files_p
     )
 
 
+LATE_SCHEMA = (
+    "msg_id bigint, item_index int, product_category string, window_start timestamp, window_end timestamp, "
+    "publish_time timestamp, late_by_seconds double"
+)
+
+
+def stream_late_items(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The accepted items the hourly category stream dropped as late, with how long after closing they came."""
+    run = _category_hourly_run(spark, folder, max_files_per_trigger)
+    return spark.read.schema(LATE_SCHEMA).parquet(os.path.join(run, "late"))
+
+
 def stream_error_rate_sliding(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     topic, users, products = _inputs(spark, folder)
     run = new_run_dir(spark, "error-rate")
