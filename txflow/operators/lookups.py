@@ -19,8 +19,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup, in rows, that is broadcast to every task.
+# Largest lookup, in rows, that is broadcast to every task (session setting
+# txflow.lookup.broadcastMaxRows overrides it).
 DEFAULT_BROADCAST_MAX_ROWS = 500_000
+BROADCAST_SETTING = "txflow.lookup.broadcastMaxRows"
 
 
 @dataclass(frozen=True)
@@ -44,20 +46,30 @@ def collapse(table: DataFrame, lookup: Lookup) -> DataFrame:
     )
 
 
+def broadcast_bound(spark, max_broadcast_rows: int | None = None) -> int:
+    """The row bound for broadcasting a lookup: the argument, else the session setting, else the default."""
+    if max_broadcast_rows is not None:
+        return max_broadcast_rows
+    setting = spark.conf.get(BROADCAST_SETTING, None)
+    return int(setting) if setting else DEFAULT_BROADCAST_MAX_ROWS
+
+
 def join_side(
-    collapsed: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_MAX_ROWS, rows: int | None = None
+    collapsed: DataFrame, max_broadcast_rows: int | None = None, rows: int | None = None
 ) -> DataFrame:
     """The collapsed lookup, hinted for broadcast when its row count is within the bound.
 
-    ``rows`` may give an upper bound known already (the raw lookup's row
-    count, which collapsing can only lower); otherwise the collapsed lookup is
-    counted.  Either count runs on the lookup alone, small next to the topic.
+    The bound comes from :func:`broadcast_bound`.  ``rows`` may give an upper
+    bound known already (the raw lookup's row count, which collapsing can
+    only lower); otherwise the collapsed lookup is counted.  Either count runs
+    on the lookup alone, small next to the topic.
     """
     rows = collapsed.count() if rows is None else rows
-    return F.broadcast(collapsed) if rows <= max_broadcast_rows else collapsed
+    bound = broadcast_bound(collapsed.sparkSession, max_broadcast_rows)
+    return F.broadcast(collapsed) if rows <= bound else collapsed
 
 
-def lookup_side(table: DataFrame, lookup: Lookup, max_broadcast_rows: int = DEFAULT_BROADCAST_MAX_ROWS) -> DataFrame:
+def lookup_side(table: DataFrame, lookup: Lookup, max_broadcast_rows: int | None = None) -> DataFrame:
     """Collapse a raw lookup and choose broadcast or shuffle join by its raw row count."""
     return join_side(collapse(table, lookup), max_broadcast_rows, rows=table.count())
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txflow.operators.decode import decode_items, decode_messages as decode
-from txflow.operators.lookups import DEFAULT_BROADCAST_MAX_ROWS, PRODUCTS, USERS, collapse, lookup_side
+from txflow.operators.lookups import PRODUCTS, USERS, collapse, lookup_side
 from txflow.operators.routing import (
     DEFAULT_THRESHOLD,
     OUTCOMES,
@@ -36,7 +36,7 @@ def product_lookup_collapse(spark: SparkSession, folder: str) -> DataFrame:
     return collapse(read_product_lookup(spark, folder), PRODUCTS)
 
 
-def lookup_sides(spark: SparkSession, folder: str, max_broadcast_rows: int = DEFAULT_BROADCAST_MAX_ROWS):
+def lookup_sides(spark: SparkSession, folder: str, max_broadcast_rows: int | None = None):
     """Collapsed user and product lookups, each broadcast only if within the row bound."""
     prepare(spark)
     users = lookup_side(read_user_lookup(spark, folder), USERS, max_broadcast_rows)

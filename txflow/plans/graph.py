@@ -1,12 +1,16 @@
 """Connected groups of users and products linked by accepted purchases.
 
 Label propagation on DataFrames: every node starts with its own label and
-repeatedly takes the smallest label among itself and its neighbours until no
-label changes.  Edges are distinct (user, product) pairs, so repeated
-purchases add nothing.  Each round is two joins and a min-aggregation;
-labels are checkpointed every round to the shared checkpoint folder, so the
-lineage stays one round deep and a lost executor recomputes one round at
-most.  The driver loop only reads one count per round.
+repeatedly takes the smallest label among itself and its neighbours, then
+jumps to its label's own label (pointer jumping, so a long chain settles in
+about log2(length) rounds instead of length rounds), until no label
+changes.  Labels only decrease, so the loop always ends, and it runs until
+every label is settled.  Edges are distinct (user, product) pairs, so
+repeated purchases add nothing.  Each round is three joins and a
+min-aggregation; labels are checkpointed every round to the shared
+checkpoint folder, so the lineage stays one round deep and a lost executor
+recomputes one round at most.  The driver loop only reads one count per
+round.
 """
 
 from __future__ import annotations
@@ -17,33 +21,37 @@ from pyspark.sql import functions as F
 from txflow.plans.analytics import accepted
 from txflow.session import checkpoint_dir
 
-MAX_ROUNDS = 100
-
-
 def edges_of(rows: DataFrame) -> DataFrame:
     return rows.select(
         F.concat(F.lit("U:"), "user_id").alias("a"), F.concat(F.lit("P:"), "product_id").alias("b")
     ).where(F.col("a").isNotNull() & F.col("b").isNotNull()).distinct()
 
 
-def components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def components(edges: DataFrame) -> DataFrame:
     """``node, component``: the smallest node label reachable from each node."""
     spark = edges.sparkSession
     checkpoint_dir(spark)
     both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
     both = both.checkpoint(eager=True)
     labels = both.select(F.col("a").alias("node")).distinct().withColumn("label", F.col("node")).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:
         offered = both.join(labels, both["b"] == labels["node"]).select(F.col("a").alias("node"), F.col("label").alias("offer"))
         best = offered.groupBy("node").agg(F.min("offer").alias("offer"))
-        updated = labels.join(best, "node", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"), F.col("label").alias("_old")
-        ).checkpoint(eager=True)
-        changed = updated.where(F.col("label") != F.col("_old")).limit(1).count()
-        labels = updated.drop("_old")
+        stepped = labels.join(best, "node", "left").select(
+            "node",
+            F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
+            F.col("label").alias("_old"),
+        )
+        parents = stepped.select(F.col("node").alias("_parent"), F.col("label").alias("_grand"))
+        jumped = (
+            stepped.join(parents, stepped["label"] == parents["_parent"], "left")
+            .select("node", F.least(F.col("label"), F.coalesce(F.col("_grand"), F.col("label"))).alias("label"), "_old")
+            .checkpoint(eager=True)
+        )
+        changed = jumped.where(F.col("label") != F.col("_old")).limit(1).count()
+        labels = jumped.drop("_old")
         if changed == 0:
-            break
-    return labels.select("node", F.col("label").alias("component"))
+            return labels.select("node", F.col("label").alias("component"))
 
 
 def user_product_components(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from txflow.operators.decode import decode_items
-from txflow.operators.lookups import DEFAULT_BROADCAST_MAX_ROWS, PRODUCTS, USERS, collapse, join_side
+from txflow.operators.lookups import PRODUCTS, USERS, collapse, join_side
 from txflow.operators.routing import DEFAULT_THRESHOLD, route
 from txflow.session import checkpoint_dir, prepare
 from txflow.sources.topic import MESSAGE_SCHEMA
@@ -42,7 +42,7 @@ def topic_stream(spark: SparkSession, topic_path: str, max_files_per_trigger: in
 
 
 def snapshot_lookups(
-    spark: SparkSession, users: DataFrame, products: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_MAX_ROWS
+    spark: SparkSession, users: DataFrame, products: DataFrame, max_broadcast_rows: int | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """Collapse both lookups once and checkpoint them: the stream sees this snapshot until restarted."""
     checkpoint_dir(spark)
