@@ -1,10 +1,9 @@
-"""Column expressions over JSON transaction records.
+"""Column expressions over JSON transaction records: JSON types, amounts, times.
 
-A record field is read two ways.  ``try_parse_json`` gives a VARIANT whose
-type tells a JSON string from a number, boolean or null.  ``from_json`` with
-string fields gives the field's text: a string's content, or the JSON text
-of any other value, with numbers printed as parsed values (``9.50`` reads
-``9.5``, ``5.0`` stays ``5.0``).  All of it stays in the JVM.
+Records are parsed into VARIANTs; ``schema_of_variant`` tells a JSON string
+from a number, boolean or null, which the rules need because ids match only
+as strings and amounts may be numbers or numeric text.  All of it stays in
+the JVM.
 """
 
 from __future__ import annotations
@@ -18,23 +17,12 @@ NUMERIC_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
 # ISO-8601 local date-time: 'T' or space, seconds optional, up to six fraction digits, no zone.
 LOCAL_DATETIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,6})?)?$"
 
-# The fields of a transaction record that the rules and tables use.
-RECORD_FIELDS = ("user_id", "product_id", "transaction_amount", "transaction_time")
-
 # Lookup attributes written into a record, in table order.
 ENRICHED_FIELDS = ("user_name", "user_email", "product_name", "product_category")
 
 _NUMBER_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 
 
-def json_type(v: Column) -> Column:
-    """Coarse JSON type of a VARIANT: object, array, string, number, boolean, null.
-
-    SQL NULL (an absent field) gives NULL.
-    """
-    return json_type_of_schema(F.schema_of_variant(v))
-
-
 def json_type_of_schema(schema: Column) -> Column:
     """Coarse JSON type from a ``schema_of_variant`` string (NULL stays NULL).
 
@@ -53,37 +41,6 @@ def json_type_of_schema(schema: Column) -> Column:
     )
 
 
-def field_variant(v: Column, field: str) -> Column:
-    """The VARIANT of a top-level member, SQL NULL when absent."""
-    return F.variant_get(v, f"$.{field}", "variant")
-
-
-def text_fields_schema(fields: tuple[str, ...]) -> str:
-    return ", ".join(f"`{name}` string" for name in fields)
-
-
-def parse_text_fields(item_text: Column, fields: tuple[str, ...] = RECORD_FIELDS) -> Column:
-    """Struct of the named members as text (NULL when absent or JSON null)."""
-    return F.from_json(item_text, text_fields_schema(fields))
-
-
-def id_text(text: Column, none_text: str | None = None) -> Column:
-    """An id as text: the string unchanged, else its JSON text; absent or null as ``none_text``."""
-    if none_text is None:
-        return text
-    return F.coalesce(text, F.lit(none_text))
-
-
-def is_numeric_amount(kind: Column, text: Column) -> Column:
-    """A JSON number, or a string that reads as a decimal number."""
-    return (kind == "number") | ((kind == "string") & text.rlike(NUMERIC_TEXT))
-
-
-def amount_value(kind: Column, text: Column) -> Column:
-    """The amount as DOUBLE when :func:`is_numeric_amount`, else NULL."""
-    return F.when(is_numeric_amount(kind, text), text.try_cast("double"))
-
-
 def local_datetime_utc(text: Column) -> Column:
     """Read ISO-8601 local date-time text as a UTC TIMESTAMP; anything else gives NULL.
 

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from txflow.functions.records import ENRICHED_FIELDS, local_datetime_utc
+from txflow.functions.records import ENRICHED_FIELDS, NUMERIC_TEXT, json_type_of_schema, local_datetime_utc
 from txflow.operators.lookups import PRODUCTS, USERS, probe
 
 DEFAULT_THRESHOLD = 10.0
@@ -46,20 +46,6 @@ TRANSACTION_COLUMNS = (
 )
 
 _INTEGER_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT)$"
-_NUMBER_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
-_NUMERIC_TEXT = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
-
-
-def _kind_of(schema: Column) -> Column:
-    """Coarse JSON type from a ``schema_of_variant`` string (NULL for an absent member)."""
-    return (
-        F.when(schema.isNull(), F.lit(None).cast("string"))
-        .when(schema == "STRING", F.lit("string"))
-        .when(schema == "VOID", F.lit("null"))
-        .when(schema == "BOOLEAN", F.lit("boolean"))
-        .when(schema.rlike(_NUMBER_TYPE), F.lit("number"))
-        .otherwise(F.lit("other"))
-    )
 
 
 def record_fields(items: DataFrame) -> DataFrame:
@@ -77,7 +63,7 @@ def record_fields(items: DataFrame) -> DataFrame:
     members = {"user": "user_id", "product": "product_id", "amount": "transaction_amount", "time": "transaction_time"}
     staged = items.withColumns({f"_{k}": F.variant_get(F.col("item"), f"$.{m}", "variant") for k, m in members.items()})
     staged = staged.withColumns({f"_{k}_schema": F.schema_of_variant(F.col(f"_{k}")) for k in members})
-    staged = staged.withColumns({f"_{k}_kind": _kind_of(F.col(f"_{k}_schema")) for k in members})
+    staged = staged.withColumns({f"_{k}_kind": json_type_of_schema(F.col(f"_{k}_schema")) for k in members})
     staged = staged.withColumns(
         {f"_{k}_str": F.when(F.col(f"_{k}_kind") == "string", F.variant_get(F.col(f"_{k}"), "$", "string")) for k in members}
     )
@@ -93,7 +79,7 @@ def record_fields(items: DataFrame) -> DataFrame:
         cols[f"{name}_can"] = ~F.col("malformed") & (kind.isNull() | kind.isin("string", "null"))
     a, a_kind, a_text = F.col("_amount"), F.col("_amount_kind"), F.col("_amount_str")
     integral = F.col("_amount_schema").rlike(_INTEGER_TYPE)
-    numeric_text = a_text.rlike(_NUMERIC_TEXT)
+    numeric_text = a_text.rlike(NUMERIC_TEXT)
     a_double = F.variant_get(a, "$", "double")
     cols["amount_text"] = (
         F.when(a_kind == "string", a_text)

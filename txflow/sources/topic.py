@@ -55,9 +55,3 @@ def read_topic_dir(spark: SparkSession, topic_dir: str) -> DataFrame:
     return spark.read.schema(MESSAGE_SCHEMA).parquet(topic_dir)
 
 
-def stream_topic(spark: SparkSession, topic_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The topic as an unbounded stream of messages."""
-    reader = spark.readStream.schema(MESSAGE_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(topic_dir)
