@@ -55,6 +55,7 @@ def _cents(c):
 
 
 def error_counts_by_reason_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected items per UTC publish day and rejection outcome."""
     rejected = routed_items(spark, folder).where(F.col("outcome") != ACCEPTED)
     return rejected.groupBy(utc_date(F.col("publish_time")).alias("day"), "outcome").agg(
         F.count(F.lit(1)).alias("items")
@@ -62,6 +63,7 @@ def error_counts_by_reason_day(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hourly_outcome_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Items per UTC publish hour with accepted, rejected and the rejection rate."""
     routed = routed_items(spark, folder)
     counts = routed.groupBy(F.date_trunc("hour", "publish_time").alias("hour")).agg(
         F.count(F.lit(1)).alias("items"),
@@ -91,14 +93,17 @@ def _ranked_unknown(spark: SparkSession, folder: str, outcome: str, id_col: str,
 
 
 def unknown_user_ids_ranked(spark: SparkSession, folder: str) -> DataFrame:
+    """Every user id missing from the user lookup, ranked by how many items carry it (ties by id)."""
     return _ranked_unknown(spark, folder, UNKNOWN_USER, "user_text", "user_id")
 
 
 def unknown_product_ids_ranked(spark: SparkSession, folder: str) -> DataFrame:
+    """Every product id missing from the product lookup for known users, ranked by how many items carry it."""
     return _ranked_unknown(spark, folder, UNKNOWN_PRODUCT, "product_text", "product_id")
 
 
 def user_rejection_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Per known user: items past the user rule, how many were accepted, rejected, and the rate."""
     known = routed_items(spark, folder).where(
         F.col("outcome").isin(UNKNOWN_PRODUCT, AMOUNT_NOT_NUMERIC, BELOW_THRESHOLD, ACCEPTED)
     )
@@ -133,6 +138,7 @@ def threshold_sensitivity(spark: SparkSession, folder: str, thresholds=CANDIDATE
 
 
 def incomplete_enrichment(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted rows whose lookup attribute came back NULL, per attribute (one pass)."""
     rows = accepted(spark, folder)
     names = ("user_name", "user_email", "product_name", "product_category")
     totals = rows.agg(F.count(F.lit(1)).alias("rows"), *[F.count(F.when(F.col(a).isNull(), 1)).alias(a) for a in names])
@@ -144,6 +150,7 @@ def incomplete_enrichment(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def amount_percentiles_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact nearest-rank p50/p90/p99, minimum and maximum of accepted amounts per category."""
     rows = accepted(spark, folder)
     counts = value_counts(rows, "product_category", "transaction_amount")
     pct = nearest_rank(counts, "product_category", "transaction_amount", {"p50": 50, "p90": 90, "p99": 99})
@@ -192,6 +199,7 @@ def amount_outliers_by_category(spark: SparkSession, folder: str, k: float = 5.0
 
 
 def late_transactions(spark: SparkSession, folder: str, max_lag_seconds: int = 3600) -> DataFrame:
+    """Accepted transactions published more than ``max_lag_seconds`` after they happened, with the lag."""
     rows = accepted(spark, folder).where(F.col("transaction_time").isNotNull())
     lag_us = F.unix_micros("publish_time") - F.unix_micros("transaction_time")
     return rows.where(lag_us > F.lit(max_lag_seconds * 1_000_000)).select(
@@ -203,6 +211,7 @@ def late_transactions(spark: SparkSession, folder: str, max_lag_seconds: int = 3
 
 
 def revenue_by_category_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted transactions and revenue per UTC transaction day and category (NULLs are groups)."""
     rows = accepted(spark, folder)
     return rows.groupBy(utc_date(F.col("transaction_time")).alias("day"), "product_category").agg(
         F.count(F.lit(1)).alias("transactions"), F.sum("transaction_amount").alias("revenue")
@@ -210,6 +219,7 @@ def revenue_by_category_day(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def category_day_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue by category and day, with category subtotals and a grand total, told apart by ``level``."""
     rows = accepted(spark, folder).withColumn("day", utc_date(F.col("transaction_time")))
     rolled = rows.rollup("product_category", "day").agg(
         F.grouping_id().alias("_g"),
@@ -255,6 +265,7 @@ def daily_revenue_change(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_products_by_revenue(spark: SparkSession, folder: str, top: int = 20) -> DataFrame:
+    """The ``top`` products by accepted revenue (rounded to cents, ties by id), numbered from 1."""
     per = accepted(spark, folder).groupBy("product_id").agg(
         F.first("product_name").alias("product_name"),
         F.first("product_category").alias("product_category"),
@@ -277,6 +288,7 @@ def top_products_by_revenue(spark: SparkSession, folder: str, top: int = 20) ->
 
 
 def user_spend_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-user count, spend, average, extremes, first and last purchase and distinct products."""
     return accepted(spark, folder).groupBy("user_id").agg(
         F.count(F.lit(1)).alias("transactions"),
         F.sum("transaction_amount").alias("total_amount"),
@@ -299,6 +311,7 @@ def user_purchase_rank(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def running_user_spend(spark: SparkSession, folder: str) -> DataFrame:
+    """Every accepted, timed transaction with the user's cumulative spend up to and including its time."""
     rows = accepted(spark, folder).where(F.col("transaction_time").isNotNull())
     rows = rows.select("user_id", "product_id", "transaction_time", "transaction_amount")
     return running_total(rows, "user_id", "transaction_time", "transaction_amount").select(
@@ -307,11 +320,13 @@ def running_user_spend(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def user_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each user's accepted transactions grouped into sessions split by gaps of more than 30 minutes."""
     rows = accepted(spark, folder).where(F.col("transaction_time").isNotNull())
     return gap_sessions(rows, "user_id", "transaction_time", "transaction_amount", SESSION_GAP_SECONDS)
 
 
 def new_users_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Users per UTC day whose first accepted transaction falls on that day."""
     firsts = (
         accepted(spark, folder)
         .where(F.col("transaction_time").isNotNull())

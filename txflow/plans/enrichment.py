@@ -27,11 +27,13 @@ from txflow.sources.tables import read_product_lookup, read_topic, read_user_loo
 
 
 def user_lookup_collapse(spark: SparkSession, folder: str) -> DataFrame:
+    """The user lookup reduced to one row per user id (NULL included), greatest attribute pair winning."""
     prepare(spark)
     return collapse(read_user_lookup(spark, folder), USERS)
 
 
 def product_lookup_collapse(spark: SparkSession, folder: str) -> DataFrame:
+    """The product lookup reduced to one row per product id (NULL included), greatest attribute pair winning."""
     prepare(spark)
     return collapse(read_product_lookup(spark, folder), PRODUCTS)
 
@@ -52,11 +54,13 @@ def routed_items(spark: SparkSession, folder: str, threshold: float = DEFAULT_TH
 
 
 def decode_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every topic message as items: one per JSON record, array element or malformed payload."""
     prepare(spark)
     return decode(read_topic(spark, folder))
 
 
 def route_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every item with exactly one outcome by the ordered rules."""
     return routed_items(spark, folder).select("msg_id", "publish_time", "item_index", "item_text", "outcome")
 
 

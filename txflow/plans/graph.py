@@ -22,6 +22,7 @@ from txflow.plans.analytics import accepted
 from txflow.session import checkpoint_dir
 
 def edges_of(rows: DataFrame) -> DataFrame:
+    """Distinct user-product edges (``U:`` and ``P:`` node labels) of transaction rows."""
     return rows.select(
         F.concat(F.lit("U:"), "user_id").alias("a"), F.concat(F.lit("P:"), "product_id").alias("b")
     ).where(F.col("a").isNotNull() & F.col("b").isNotNull()).distinct()
@@ -55,6 +56,7 @@ def components(edges: DataFrame) -> DataFrame:
 
 
 def user_product_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Every user and product with the smallest node label of its purchase-connected group."""
     found = components(edges_of(accepted(spark, folder)))
     return found.select(
         F.when(F.col("node").startswith("U:"), F.lit("user")).otherwise(F.lit("product")).alias("node_kind"),

@@ -27,6 +27,7 @@ def user_features(rows: DataFrame) -> DataFrame:
 
 
 def spend_segments(features: DataFrame, k: int = SEGMENTS, seed: int = SEED) -> DataFrame:
+    """Fit k-means on log spend, log count and category spread (standardised) and label each user."""
     assembled = VectorAssembler(inputCols=["_log_total", "_log_count", "categories"], outputCol="_raw")
     scaler = StandardScaler(inputCol="_raw", outputCol="_features", withMean=True, withStd=True)
     kmeans = KMeans(k=k, seed=seed, featuresCol="_features", predictionCol="segment")

@@ -64,6 +64,7 @@ def cross_route_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lookup_failures(error_logs: DataFrame) -> DataFrame:
+    """The error_logs rows written for a user or product lookup miss."""
     return error_logs.where(
         F.col("error_message").startswith("User ID ") | F.col("error_message").startswith("Product ID ")
     )

@@ -146,6 +146,7 @@ def stream_late_items(spark: SparkSession, folder: str, max_files_per_trigger: i
 
 
 def stream_error_rate_sliding(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Streaming rejection rate over one-hour publish-time windows sliding every 15 minutes."""
     topic, users, products = _inputs(spark, folder)
     run = new_run_dir(spark, "error-rate")
     routed = routed_stream(spark, topic, users, products, max_files_per_trigger=max_files_per_trigger)
@@ -161,6 +162,7 @@ def stream_error_rate_sliding(spark: SparkSession, folder: str, max_files_per_tr
 
 
 def stream_unknown_key_alerts(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Streaming alerts: unknown user or product ids seen at least five times in an hour of publish time."""
     topic, users, products = _inputs(spark, folder)
     run = new_run_dir(spark, "unknown-alerts")
     routed = routed_stream(spark, topic, users, products, max_files_per_trigger=max_files_per_trigger)
@@ -190,6 +192,7 @@ def stream_unknown_key_alerts(spark: SparkSession, folder: str, max_files_per_tr
 
 
 def stream_running_user_totals(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Streaming per-user count, spend and latest time of accepted transactions, kept as state."""
     topic, users, products = _inputs(spark, folder)
     run = new_run_dir(spark, "user-totals")
     routed = routed_stream(spark, topic, users, products, max_files_per_trigger=max_files_per_trigger)
@@ -280,6 +283,7 @@ def _merge_sessions(key, batches, state: GroupState):
 
 
 def stream_user_sessions(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Streaming 30-minute-gap sessions per user; late items may extend or join sessions."""
     topic, users, products = _inputs(spark, folder)
     run = new_run_dir(spark, "sessions")
     routed = routed_stream(spark, topic, users, products, max_files_per_trigger=max_files_per_trigger)
