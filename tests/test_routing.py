@@ -48,6 +48,9 @@ CASES = [
     ("M23", b'{"a":1,"a":2}', "malformed", "Malformed message"),
     ("M24", b"", "malformed", "Malformed message"),
     ("M25", b"null", "malformed", "Malformed message"),
+    ("M26", b'{"user_id":"u1","product_id":"p1","transaction_amount":-12345678.50}', "below_threshold", "Transaction amount -12345678.5 below threshold"),
+    ("M27", b'{"user_id":"u1","product_id":"p1","transaction_amount":0.10}', "below_threshold", "Transaction amount 0.1 below threshold"),
+    ("M28", b'{"user_id":"u1","product_id":"p1","transaction_amount":-10.0}', "below_threshold", "Transaction amount -10.0 below threshold"),
 ]
 
 

@@ -48,6 +48,21 @@ TRANSACTION_COLUMNS = (
 _INTEGER_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT)$"
 
 
+def python_float_text(decimal_text: Column) -> Column:
+    """How Python prints a JSON number with a fraction, from its plain decimal digits.
+
+    Python reads such a number as a float and prints the shortest text that
+    reads back: ``9.50`` as ``9.5``, ``5.0`` as ``5.0``, ``12345678.50`` as
+    ``12345678.5``.  A plain decimal of up to 15 significant digits already
+    is that text once trailing zeros are gone (the VARIANT drops them), with
+    ``.0`` added to whole numbers.  Longer digit strings are printed from the
+    DOUBLE instead.
+    """
+    digits = F.length(F.regexp_replace(F.regexp_replace(decimal_text, r"[-.]", ""), r"^0+", ""))
+    with_point = F.when(decimal_text.contains("."), decimal_text).otherwise(F.concat(decimal_text, F.lit(".0")))
+    return F.when(digits <= 15, with_point).otherwise(decimal_text.try_cast("double").cast("string"))
+
+
 def record_fields(items: DataFrame) -> DataFrame:
     """Add typed record fields read from each item's VARIANT.
 
@@ -84,6 +99,7 @@ def record_fields(items: DataFrame) -> DataFrame:
     cols["amount_text"] = (
         F.when(a_kind == "string", a_text)
         .when((a_kind == "number") & integral, F.to_json(a))
+        .when((a_kind == "number") & F.col("_amount_schema").startswith("DECIMAL"), python_float_text(F.to_json(a)))
         .when(a_kind == "number", a_double.cast("string"))
     )
     cols["amount"] = F.when(a_kind == "number", a_double).when(numeric_text, a_text.try_cast("double"))
