@@ -117,6 +117,8 @@ def test_fetch_file_urls(spark, workdir):
         assert got["file://" + os.path.join(workdir, name)].body == body
         assert got["file://" + os.path.join(workdir, name)].status == 200
     assert got[urls[-1]].status == 0 and got[urls[-1]].body is None
+    with pytest.raises(Exception):
+        fetch_urls(spark.createDataFrame([(urls[-1],)], "url string"), fail_on_error=True).collect()
 
 
 def test_encode_round_trip(spark, data_root):

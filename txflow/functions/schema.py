@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from txflow.functions.records import LOCAL_DATETIME, NUMERIC_TEXT, local_datetime_utc
+from txflow.functions.records import NUMERIC_TEXT, local_datetime_utc
 
 INTEGER_TEXT = r"^[+-]?\d+$"
 
@@ -68,5 +68,3 @@ def conform(values: Column, field_count: Column, schema: list[Field]) -> tuple[l
             reason = reason.when(F.get(values, schema.index(field)).isNull(), F.lit(f"{field.name} is required"))
     return typed, reason
 
-
-__all__ = ["Field", "LOCAL_DATETIME", "cast_text", "conform", "load_schema"]

@@ -18,7 +18,6 @@ from txflow.operators.routing import (
     UNKNOWN_PRODUCT,
     UNKNOWN_USER,
     error_rows,
-    record_fields,
     route,
     transaction_rows,
 )
@@ -123,18 +122,3 @@ def outcome_counts(spark: SparkSession, folder: str) -> DataFrame:
         "outcome", F.coalesce(F.col("items"), F.lit(0)).cast("bigint").alias("items")
     )
 
-
-__all__ = [
-    "decode_messages",
-    "enrich_items",
-    "enrich_topic_batch",
-    "error_log_entries",
-    "outcome_counts",
-    "product_lookup_collapse",
-    "record_fields",
-    "route_outcomes",
-    "routed_items",
-    "unknown_products",
-    "unknown_users",
-    "user_lookup_collapse",
-]

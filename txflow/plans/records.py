@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from txflow.operators.bulk_load import checked_records, good_rows
 from txflow.operators.routing import (
-    ACCEPTED,
     DEFAULT_THRESHOLD,
     error_message_column,
     error_rows,
@@ -118,5 +117,3 @@ def reprocess_into_tables(
         routed.unpersist()
     return {r["outcome"]: int(r["count"]) for r in counts}
 
-
-__all__ = ["ACCEPTED", "cross_route_duplicates", "encode", "encode_records", "reprocess_rejected_records"]
