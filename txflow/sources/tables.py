@@ -33,10 +33,14 @@ def spread(df: DataFrame) -> DataFrame:
     is (no shuffle); a small table stored as one row group would otherwise
     decode in a single task.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without direct access to the cluster context (Spark Connect)
+        # leave the scan as it is.
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def read_topic(spark: SparkSession, folder: str) -> DataFrame:
