@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txflow.operators.bulk_load import checked_records, good_rows
+from txflow.operators.lookups import PRODUCTS, USERS, lookup_side
 from txflow.operators.routing import (
     DEFAULT_THRESHOLD,
     error_message_column,
@@ -70,7 +71,7 @@ def lookup_failures(error_logs: DataFrame) -> DataFrame:
 
 
 def reroute(failures: DataFrame, users: DataFrame, products: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
-    """Route the original records of lookup failures again with the given lookups."""
+    """Route the original records of lookup failures again with collapsed lookups (see ``lookup_side``)."""
     items = failures.select(
         F.col("original_record").alias("item_text"),
         F.col("error_message").alias("old_message"),
@@ -103,12 +104,16 @@ def reprocess_into_tables(
 ) -> dict[str, int]:
     """Append newly accepted records to transaction_data and still-failing ones to error_logs.
 
+    ``users`` and ``products`` are the raw lookup tables as they are now; they
+    are collapsed here, like every other use of the lookups.
+
     Both writes read one persisted routing and share one load id, so a retry
     replaces its own earlier attempt.  Returns the number of records per new
     outcome.
     """
     load_id = load_id or f"reprocess-{uuid.uuid4().hex}"
-    routed = reroute(lookup_failures(error_logs), users, products).persist()
+    user_side, product_side = lookup_side(users, USERS), lookup_side(products, PRODUCTS)
+    routed = reroute(lookup_failures(error_logs), user_side, product_side).persist()
     try:
         append_transactions(transaction_rows(routed), tables_root, load_id)
         append_errors(error_rows(routed, clock), tables_root, load_id)
