@@ -124,3 +124,29 @@ def test_bulk_load_writes(spark, data_root, workdir):
     bulk_load(spark, drops, workdir, quarantine=True)
     assert read_transactions(spark, workdir).count() == 2 * good
     assert read_rejects(spark, workdir).count() == 2 * bad
+
+
+def test_schema_file_drives_conformance(spark, workdir):
+    import json
+
+    from txflow.functions.schema import load_schema
+
+    path = os.path.join(workdir, "people.json")
+    with open(path, "w", encoding="utf-8") as f:
+        json.dump(
+            [
+                {"name": "name", "type": "STRING", "mode": "REQUIRED"},
+                {"name": "age", "type": "INTEGER", "mode": "REQUIRED"},
+                {"name": "city", "type": "STRING", "mode": "REQUIRED"},
+            ],
+            f,
+        )
+    schema = load_schema(path)
+    assert [(s.name, s.type, s.required) for s in schema] == [("name", "STRING", True), ("age", "INTEGER", True), ("city", "STRING", True)]
+    df = spark.createDataFrame([("loads/people.csv", PEOPLE)], "path string, body string")
+    recs = df.select(F.posexplode(F.slice(records(F.col("body")), 2, 100)).alias("pos", "rec"))
+    parsed = recs.select("pos", fields(F.col("rec")).alias("v")).withColumn("n", F.size("v"))
+    typed, reason = conform(F.col("v"), F.col("n"), schema)
+    got = {r.pos: r.reason for r in parsed.select("pos", reason.alias("reason")).collect()}
+    assert got[1] == "city is required"
+    assert got[0] is None and got[4] is None
