@@ -12,6 +12,7 @@ from txflow.operators.decode import decode_items
 from txflow.operators.lookups import PRODUCTS, USERS, collapse
 from txflow.operators.routing import error_rows, route, transaction_rows
 
+# Made-up lookup rows for the test.
 USERS_ROWS = [
     ("u1", "Ada", "ada@example.com"),
     ("u2", None, None),
