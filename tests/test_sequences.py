@@ -63,3 +63,26 @@ def test_gap_sessions_with_hot_key(spark):
         rows_of(got, ["user_id", "session_no", "session_start", "session_end", "transactions", "amount"]),
         _brute_sessions(rows),
     )
+
+
+def test_interval_merge_matches_brute_sessions():
+    import numpy as np
+
+    from txflow.streaming.jobs import merge_intervals
+
+    rows = [r for r in _rows() if r[0] == "hot"]
+    micros = np.array([int(t.timestamp() * 1_000_000) for _, t, _ in rows], dtype=np.int64)
+    amounts = np.array([a for _, _, a in rows])
+    # Feed half the rows as already-merged sessions, the rest as single points.
+    half = len(rows) // 2
+    s0, e0, c0, a0 = merge_intervals(micros[:half], micros[:half].copy(), np.ones(half, dtype=np.int64), amounts[:half])
+    s = np.concatenate([s0, micros[half:]])
+    e = np.concatenate([e0, micros[half:]])
+    c = np.concatenate([c0, np.ones(len(rows) - half, dtype=np.int64)])
+    a = np.concatenate([a0, amounts[half:]])
+    got = list(zip(*merge_intervals(s, e, c, a)))
+    want = sorted(_brute_sessions(rows), key=lambda r: r[2])
+    assert len(got) == len(want)
+    for (gs, ge, gc, ga), (_, _, ws, we, wc, wa) in zip(got, want):
+        assert gs == int(ws.timestamp() * 1_000_000) and ge == int(we.timestamp() * 1_000_000)
+        assert gc == wc and abs(ga - wa) < 1e-6

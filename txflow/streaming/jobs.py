@@ -248,36 +248,57 @@ SESSION_STATE = "starts array<bigint>, ends array<bigint>, counts array<bigint>,
 SESSION_OUT = "user_id string, session_start timestamp, session_end timestamp, transactions bigint, amount double"
 
 
+def merge_intervals(starts, ends, counts, amounts, gap_micros: int = SESSION_GAP_MICROS):
+    """Merge sessions and single transactions (as intervals) into gap sessions, vectorised.
+
+    Sorted by start, an interval opens a new session when it starts more than
+    ``gap_micros`` after the latest end seen so far; counts and amounts add
+    up within a session.  Returns arrays (start, end, count, amount).
+    """
+    import numpy as np
+
+    order = np.argsort(starts, kind="stable")
+    s, e, c, a = starts[order], ends[order], counts[order], amounts[order]
+    if len(s) == 0:
+        return s, e, c, a
+    reach = np.maximum.accumulate(e)
+    opens = np.empty(len(s), dtype=bool)
+    opens[0] = True
+    opens[1:] = s[1:] - reach[:-1] > gap_micros
+    first = np.flatnonzero(opens)
+    return (
+        s[first],
+        np.maximum.reduceat(e, first),
+        np.add.reduceat(c, first),
+        np.add.reduceat(a, first),
+    )
+
+
 def _merge_sessions(key, batches, state: GroupState):
-    """Merge a user's new transactions into their sessions and emit all of them."""
+    """Merge a user's new transactions into their stored sessions and emit all of them."""
     import numpy as np
 
     (user_id,) = key
+    new = [b for b in batches if len(b)]
+    frame = pd.concat(new) if new else pd.DataFrame({"t": [], "amount": []})
+    times = frame["t"].to_numpy(np.int64)
+    starts, ends = times, times.copy()
+    counts, amounts = np.ones(len(times), dtype=np.int64), frame["amount"].to_numpy(np.float64)
     if state.exists:
-        starts, ends, counts, amounts = state.get
-        sessions = list(zip(starts, ends, counts, amounts))
-    else:
-        sessions = []
-    frames = [b for b in batches]
-    new = pd.concat(frames) if frames else pd.DataFrame(columns=["t", "amount"])
-    points = [(int(t), int(t), 1, float(a)) for t, a in zip(new["t"].to_numpy(np.int64), new["amount"].to_numpy())]
-    merged = []
-    for s, e, c, a in sorted(sessions + points):
-        if merged and s - merged[-1][1] <= SESSION_GAP_MICROS:
-            ps, pe, pc, pa = merged[-1]
-            merged[-1] = (ps, max(pe, e), pc + c, pa + a)
-        else:
-            merged.append((s, e, c, a))
-    state.update(
-        ([m[0] for m in merged], [m[1] for m in merged], [m[2] for m in merged], [m[3] for m in merged])
-    )
+        old_s, old_e, old_c, old_a = state.get
+        starts = np.concatenate([np.asarray(old_s, dtype=np.int64), starts])
+        ends = np.concatenate([np.asarray(old_e, dtype=np.int64), ends])
+        counts = np.concatenate([np.asarray(old_c, dtype=np.int64), counts])
+        amounts = np.concatenate([np.asarray(old_a, dtype=np.float64), amounts])
+    s, e, c, a = merge_intervals(starts, ends, counts, amounts)
+    state.update((s.tolist(), e.tolist(), c.tolist(), a.tolist()))
     yield pd.DataFrame(
         {
-            "user_id": [user_id] * len(merged),
-            "session_start": pd.to_datetime([m[0] for m in merged], unit="us", utc=True),
-            "session_end": pd.to_datetime([m[1] for m in merged], unit="us", utc=True),
-            "transactions": [m[2] for m in merged],
-            "amount": [m[3] for m in merged],
+            "user_id": [user_id] * len(s),
+            "session_start": pd.to_datetime(s, unit="us", utc=True),
+            "session_end": pd.to_datetime(e, unit="us", utc=True),
+            "transactions": c,
+            "amount": a,
         }
     )
 
