@@ -48,8 +48,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     A cluster names it in ``spark.checkpoint.dir``; that setting always wins.
-    Only when it is unset (local runs and tests) is a fresh folder made under
-    the system temporary directory and registered on the context.
+    Only a local session (``local`` master) without the setting gets a fresh
+    folder under the system temporary directory; on a cluster a missing
+    setting is an error, since executors cannot share a driver-local folder.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
         "spark.checkpoint.dir", None
@@ -60,6 +61,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder on storage shared by all executors")
     path = tempfile.mkdtemp(prefix="txflow-ckpt-")
     spark.conf.set("spark.checkpoint.dir", path)
     spark.sparkContext.setCheckpointDir(path)
