@@ -17,7 +17,6 @@ from __future__ import annotations
 import codecs
 import hashlib
 import re
-from array import array
 from functools import lru_cache
 
 import ahocorasick
@@ -69,10 +68,15 @@ class PieceCodec:
         inner = any(MARK in piece.lstrip(MARK) for piece in self.ids)
         self.stretches = re.compile("(?s).+" if inner else f"{MARK}+[^{MARK}]*|[^{MARK}]+")
         self.compatible = Memo(lambda pair: merged(pair[0] + pair[1], self.scores) == list(pair))
-        self.known = Memo(lambda stretch: array("I", self._ids(self.pieces(stretch))).tobytes())
+        self.raw = Memo(lambda char: np.array([self.byte_ids[b] for b in char.encode()], "<u4").tobytes())
+        self.raw |= {piece: np.array([i], "<u4").tobytes() for piece, i in self.ids.items()}
+        self.known = Memo(lambda stretch: b"".join(map(self.raw.__getitem__, self.pieces(stretch))))
 
     def pieces(self, text: str) -> list[str]:
         """The tokens of ``text`` (with word marks for spaces); a character outside the vocabulary stands alone."""
+        greedy = [piece for _, (_, piece) in self.automaton.iter_long(text)]
+        if all(map(self.compatible.__getitem__, zip(greedy, greedy[1:]))) and "".join(greedy) == text:
+            return greedy  # the longest match was right each time
         # Of the matches with the same start, longer ones come later and stay.
         longest = {last - before: piece for last, (before, piece) in self.automaton.iter(text)}
         compatible, shorter = self.compatible, self.shorter
@@ -92,15 +96,6 @@ class PieceCodec:
                 at -= len(piece)
         return path
 
-    def _ids(self, pieces: list[str]) -> list[int]:
-        found = []
-        for piece in pieces:
-            if piece in self.ids:
-                found.append(self.ids[piece])
-            else:
-                found.extend(self.byte_ids[b] for b in piece.encode())
-        return found
-
     def encode(self, text: str) -> bytes:
         """Token ids as little-endian unsigned 32-bit integers, without begin and end; an empty text has none."""
         if not text:

@@ -26,12 +26,15 @@ STRETCH = re.compile(f"[^{SPACE}]+")
 
 def merge(symbols: list[str], ranks: dict[tuple[str, str], int]) -> list[str]:
     """Join neighbouring symbols, the lowest-ranked (then leftmost) pair first, until none has a rank."""
-    while len(symbols) > 1:
-        found = [(ranks[pair], i) for i, pair in enumerate(zip(symbols, symbols[1:])) if pair in ranks]
-        if not found:
-            break
-        i = min(found)[1]
+    rank, none = ranks.get, len(ranks)
+    order = [rank(pair, none) for pair in zip(symbols, symbols[1:])]
+    while order and (best := min(order)) < none:
+        i = order.index(best)
         symbols[i : i + 2] = [symbols[i] + symbols[i + 1]]
+        del order[i]
+        for k in (i - 1, i):
+            if 0 <= k < len(order):
+                order[k] = rank((symbols[k], symbols[k + 1]), none)
     return symbols
 
 
@@ -62,12 +65,20 @@ class TokenCounter:
         library = Tokenizer.from_str(tokenizer.decode())
         self.normalizer, self.pre_tokenizer = library.normalizer, library.pre_tokenizer
         self.special = re.compile("|".join(re.escape(t["content"]) for t in content["added_tokens"]) or "(?!)")
+        split = content["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+        #: The split pattern as it reads for printable ASCII, which the byte-level alphabet leaves as it is.
+        self.plain = re.compile(split.replace(r"\p{L}", "a-z").replace(r"\p{N}", "0-9"))
         self.merged = Memo(lambda word: len(merge(symbols_of(word, self.end), self.ranks)))
         self.known = Memo(self._stretch)
 
+    def _words(self, text: str) -> list[str]:
+        if text.isascii() and text.isprintable():
+            return self.plain.findall(text.lower())
+        return [word for word, _ in self.pre_tokenizer.pre_tokenize_str(self.normalizer.normalize_str(text))]
+
     def _stretch(self, stretch: str) -> int:
-        parts = self.special.split(stretch)
-        words = [w for p in parts if p for w, _ in self.pre_tokenizer.pre_tokenize_str(self.normalizer.normalize_str(p))]
+        parts = self.special.split(stretch) 
+        words = [word for part in parts if part for word in self._words(part)]
         return len(parts) - 1 + sum(1 if word in self.whole else self.merged[word] for word in words)
 
     def count(self, text: str) -> int:

@@ -14,7 +14,7 @@ its key, by which a key that was never stored is told apart.
 from __future__ import annotations
 
 import re
-import zlib
+import struct
 from functools import lru_cache
 
 import numpy as np
@@ -31,6 +31,8 @@ from txflow.session import scratch_path
 SHARD_BYTES = 1 << 22
 #: White space and the word after it: no token of a byte-level vocabulary spans the start of white space.
 STRETCH = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
+#: Where splitting at spaces would not give such stretches.
+UNEVEN = re.compile(f" [{SPACE}]|^ | $")
 SLOT = np.dtype([("fingerprint", "<u4"), ("begin", "<u4"), ("end", "<u4")])
 WORD = (1 << 64) - 1
 
@@ -108,11 +110,29 @@ def find(doc_id: int | None, repeat: int, seeds: np.ndarray, slots: np.ndarray)
     return (begin, end) if fingerprint == key & 0xFFFFFFFF else None
 
 
+class Encoder:
+    """Encodes text with the tokenizers library, remembering the ids of recurring stretches."""
+
+    def __init__(self, tokenizer: bytes):
+        library = Tokenizer.from_str(tokenizer.decode())
+        self.known = Memo(lambda text: pack(library.encode(text, add_special_tokens=False).ids), 500_000)
+        self.after_space = Memo(lambda word: pack(library.encode(" " + word, add_special_tokens=False).ids), 500_000)
+
+    def encode(self, text: str) -> bytes:
+        """Token ids as little-endian unsigned 32-bit integers."""
+        if not text or UNEVEN.search(text):
+            return b"".join(map(self.known.__getitem__, STRETCH.findall(text)))
+        first, *words = text.split(" ")
+        return self.known[first] + b"".join(map(self.after_space.__getitem__, words))
+
+
+def pack(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 @lru_cache(maxsize=1)
-def encoder(tokenizer: bytes) -> Memo:
-    """Token ids (little-endian unsigned 32-bit) of a stretch of text."""
-    library = Tokenizer.from_str(tokenizer.decode())
-    return Memo(lambda stretch: np.array(library.encode(stretch, add_special_tokens=False).ids, "<u4").tobytes())
+def encoder(tokenizer: bytes) -> Encoder:
+    return Encoder(tokenizer)
 
 
 def write_store(docs: DataFrame, tokenizer: bytes, end_id: int, path: str) -> None:
@@ -122,10 +142,10 @@ def write_store(docs: DataFrame, tokenizer: bytes, end_id: int, path: str) -> No
     repeat an id are all stored; access by id gives the first.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
-    end = np.array([end_id], "<u4").tobytes()
+    end = pack([end_id])
 
     def step(batches):
-        known = encoder(shared.value)
+        own_encoder = encoder(shared.value)
         part, start = TaskContext.get().partitionId(), 0
         held_ids, held, size = [], [], 0
 
@@ -134,13 +154,13 @@ def write_store(docs: DataFrame, tokenizer: bytes, end_id: int, path: str) -> No
             return {k: [v] for k, v in (own | {"part": part, "start": start}).items()}, own["n_tokens"]
 
         for doc_ids, texts in batches:
-            for doc_id, text in zip(doc_ids.to_pylist(), strings(texts)):
+            for doc_id, ids in zip(doc_ids.to_pylist(), map(own_encoder.encode, strings(texts))):
                 if size >= SHARD_BYTES and doc_id != held_ids[-1]:
                     row, n = closed()
                     yield row
                     held_ids, held, size, start = [], [], 0, start + n
                 held_ids.append(doc_id)
-                held.append(b"".join(map(known.__getitem__, STRETCH.findall(text))) + end)
+                held.append(ids + end)
                 size += len(held[-1])
         if held:
             yield closed()[0]
