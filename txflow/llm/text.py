@@ -13,8 +13,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from txflow.session import prepare
 from txflow.sources.tables import read_table, spread
 
-#: Rows per Arrow batch: a Python worker holds one batch of whole texts, so long documents need small batches.
-BATCH_ROWS = 500
+#: Bytes of an Arrow batch: a Python worker holds one batch of whole texts, so long documents make small batches.
+BATCH_BYTES = "4m"
 
 
 def documents(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
@@ -23,14 +23,15 @@ def documents(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
     return spread(read_table(spark, folder, "documents").select(*(columns or ("doc_id", "text"))))
 
 
-def map_batches(rows: DataFrame, step: Callable[..., dict], schema: str, batch_rows: int = BATCH_ROWS) -> DataFrame:
+def map_batches(rows: DataFrame, step: Callable[..., dict], schema: str, batch_rows: int = 1 << 16) -> DataFrame:
     """Apply ``step(*columns)`` to the rows in Arrow batches; it gets Arrow arrays and returns ``{name: values}``.
 
     A step may instead be a generator function over the batches' columns
     (marked by ``step.whole = True``) where it keeps state over a partition.
+    Where a step makes much of each row, ``batch_rows`` keeps its batches small.
     """
     spark = rows.sparkSession
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     target = to_arrow_schema(spark.createDataFrame([], schema).schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
