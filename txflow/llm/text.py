@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from txflow.session import prepare
+from txflow.session import prepare, scratch_path
 from txflow.sources.tables import read_table, spread
 
 #: Bytes of an Arrow batch: a Python worker holds one batch of whole texts, so long documents make small batches.
@@ -90,3 +90,10 @@ class Memo(dict):
             self.clear()
         self[key] = value
         return value
+
+
+def stored(rows: DataFrame, name: str) -> DataFrame:
+    """Write ``rows`` to a new table in the shared checkpoint folder, compressed, and read them back."""
+    path = scratch_path(rows.sparkSession, name)
+    rows.write.option("compression", "zstd").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
