@@ -192,7 +192,7 @@ def near_duplicates(docs: DataFrame, words: int = 4, bits: int = MAX_BITS) -> Da
         return {"key": found, "fingerprint": own[owners].view("i8")}
 
     keyed = map_batches(nodes.select("fingerprint"), keys, "key bigint, fingerprint bigint", batch_rows=2000)
-    keyed = keyed.repartition("key").sortWithinPartitions("key")
+    keyed = keyed.repartition("key").sortWithinPartitions("key", "fingerprint")
     links = map_batches(keyed, links_by_key(bits), "a bigint, b bigint")
     labels = components(links.distinct())
     grouped = nodes.join(labels, nodes["fingerprint"] == labels["node"]).select("fingerprint", "component", "first_id")
