@@ -1,9 +1,11 @@
 """RFC 4180 parsing of CSV text held in a string column.
 
 A CSV drop arrives as one row per file with its whole text.  Records are
-found with one regular expression (quoted spans may hold commas, doubled
-quotes and line breaks; CR and LF end a record outside quotes; blank lines
-match nothing), and fields with another.  The patterns use possessive
+found with one regular expression (quoted fields may hold commas, doubled
+quotes and line breaks; CR and LF end a record outside them; blank lines
+match nothing), and fields with another.  A quote opens a quoted field only
+where the field begins; anywhere else it is text, as in ``5" nail``.  A quoted
+field that is never closed reaches to the end of the text.  The patterns use possessive
 quantifiers, so the JVM regex engine never backtracks through a long field.
 """
 
@@ -12,10 +14,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One record: quoted spans or runs of anything but quote, CR and LF.
-RECORD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^"\r\n]++)++'
-# One field after a leading comma: a quoted span or a run without comma or quote.
-FIELD = r',("[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
+# One field: quoted (with whatever follows the closing quote), plain, or empty.
+_VALUE = r'(?:"[^"]*+(?:""[^"]*+)*+(?:"|\z)[^,\r\n]*+|[^",\r\n][^,\r\n]*+|)'
+# One record: fields with commas between them, on a line that isn't blank.
+RECORD = rf"(?=[^\r\n]){_VALUE}(?:,{_VALUE})*+"
+# One field after its leading comma.
+FIELD = f",({_VALUE})"
+
+# What a quoted field holds, and what follows its closing quote.
+_QUOTED = r'(?s)^"([^"]*+(?:""[^"]*+)*+)"?(.*)$'
 
 
 def records(body: Column) -> Column:
@@ -29,10 +36,9 @@ def raw_fields(record: Column) -> Column:
 
 
 def unquote(raw: Column) -> Column:
-    """A raw field's value: quotes removed, doubled quotes read as one; empty gives NULL."""
-    quoted = raw.startswith('"') & raw.endswith('"') & (F.length(raw) >= 2)
-    inner = F.regexp_replace(F.substring(raw, F.lit(2), F.length(raw) - 2), '""', '"')
-    value = F.when(quoted, inner).otherwise(raw)
+    """A raw field's value: quotes removed, doubled quotes read as one, text after the closing quote kept; empty gives NULL."""
+    inner = F.regexp_replace(F.regexp_extract(raw, _QUOTED, 1), '""', '"')
+    value = F.when(raw.startswith('"'), F.concat(inner, F.regexp_extract(raw, _QUOTED, 2))).otherwise(raw)
     return F.when(value != "", value)
 
 

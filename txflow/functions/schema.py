@@ -33,8 +33,11 @@ class Field:
 
 
 def load_schema(path: str) -> list[Field]:
+    """Fields of a JSON schema file: a list of entries, or an object that has it under ``fields``."""
     with open(path, encoding="utf-8") as f:
-        return [Field(e["name"], e.get("type", "STRING").upper(), e.get("mode", "NULLABLE").upper()) for e in json.load(f)]
+        content = json.load(f)
+    entries = content["fields"] if isinstance(content, dict) else content
+    return [Field(e["name"], e.get("type", "STRING").upper(), e.get("mode", "NULLABLE").upper()) for e in entries]
 
 
 SPARK_TYPES = {"STRING": "string", "INTEGER": "bigint", "FLOAT": "double", "TIMESTAMP": "timestamp"}

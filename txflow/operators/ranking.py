@@ -5,7 +5,9 @@ without a single-partition window: rows are range-partitioned on the order
 and sorted inside each partition, their position inside the partition comes
 from ``monotonically_increasing_id`` (partition id in the upper bits, row
 position in the lower 33), and each partition is shifted by the row counts
-of the partitions before it (one row per partition, broadcast back).
+of the partitions before it (one row per partition, broadcast back).  The
+ordered rows are stored first: Spark samples the range bounds anew each time a
+plan runs, and sizes and positions must come from the same partitions.
 """
 
 from __future__ import annotations
@@ -13,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from txflow.session import materialize
+
 _LOW_BITS = (1 << 33) - 1
 
 
@@ -20,7 +24,7 @@ def global_row_number(df: DataFrame, order: list[Column], name: str = "rank", pa
     """Add ``name`` = 1-based position of each row in ``order`` (which must be a total order)."""
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (
+    ranged = materialize(
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
         .withColumn("_part", F.spark_partition_id())

@@ -34,7 +34,7 @@ def parsed_files(drops: DataFrame) -> DataFrame:
     found = drops.select("path", records(F.col("body")).alias("_recs"))
     return found.select(
         "path",
-        fields(F.col("_recs")[0]).alias("header"),
+        fields(F.get("_recs", F.lit(0))).alias("header"),
         F.transform(F.slice("_recs", 2, 2147483646), fields).alias("rows"),
     )
 
@@ -55,14 +55,15 @@ def export_message_rows(drops: DataFrame) -> DataFrame:
 
     Each record becomes one object with one member per header column: the
     field text unchanged, empty or missing fields as JSON null, surplus
-    fields dropped.  A file without records gives one row with NULL text.
+    fields dropped.  A column without a name has no member, and of columns
+    with the same name the first counts.  A file without records gives one row with NULL text.
     The header is parsed below the generator, once per file.
     """
     files = parsed_files(drops.where(is_export(F.col("path"))))
     exploded = files.select("path", "header", F.posexplode_outer("rows").alias("_pos", "_values"))
-    as_object = F.map_from_arrays(
-        F.col("header"), F.transform(F.col("header"), lambda h, i: F.get(F.col("_values"), i))
-    )
+    members = F.transform("header", lambda name, i: F.struct(name.alias("name"), F.get("_values", i).alias("value"), i.alias("at")))
+    named = F.filter(members, lambda m: m["name"].isNotNull() & (F.array_position("header", m["name"]) == m["at"] + 1))
+    as_object = F.map_from_arrays(F.transform(named, lambda m: m["name"]), F.transform(named, lambda m: m["value"]))
     return exploded.select(
         F.lit("csv").alias("source"),
         F.col("path").alias("source_ref"),

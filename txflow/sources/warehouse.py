@@ -1,7 +1,7 @@
 """The two output tables, ``transaction_data`` and ``error_logs``, as Parquet folders.
 
 Every write lands in its own ``load_id`` partition and replaces only that
-partition (dynamic partition overwrite).  A retried write with the same load
+partition, also when it has no rows.  A retried write with the same load
 id therefore replaces its earlier attempt instead of adding rows twice, while
 writes with new load ids only ever append.  Readers never see ``load_id``.
 """
@@ -13,6 +13,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txflow.sources.tables import read_or_empty
+
 LOAD_COLUMN = "load_id"
 
 TRANSACTION_SCHEMA = (
@@ -44,13 +46,7 @@ def require_not_null(df: DataFrame, columns: list[str]) -> DataFrame:
 
 def write_load(df: DataFrame, path: str, load_id: str) -> None:
     """Write ``df`` as the ``load_id`` partition of the table at ``path`` (replacing only that partition)."""
-    (
-        df.withColumn(LOAD_COLUMN, F.lit(load_id))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(LOAD_COLUMN)
-        .parquet(path)
-    )
+    df.write.mode("overwrite").parquet(f"{path}/{LOAD_COLUMN}={load_id}")
 
 
 def append_transactions(df: DataFrame, root: str, load_id: str) -> None:
@@ -64,10 +60,7 @@ def append_errors(df: DataFrame, root: str, load_id: str) -> None:
 
 def _read(spark: SparkSession, path: str, schema: str, with_load: bool) -> DataFrame:
     full = f"{schema}, {LOAD_COLUMN} string"
-    if not os.path.isdir(path) and "://" not in path:
-        df = spark.createDataFrame([], full)
-    else:
-        df = spark.read.schema(full).parquet(path)
+    df = read_or_empty(spark, path, full)
     return df if with_load else df.drop(LOAD_COLUMN)
 
 

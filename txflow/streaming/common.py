@@ -22,6 +22,7 @@ from txflow.operators.decode import decode_items
 from txflow.operators.lookups import PRODUCTS, USERS, collapse, join_side
 from txflow.operators.routing import DEFAULT_THRESHOLD, route
 from txflow.session import checkpoint_dir, prepare
+from txflow.sources.tables import read_or_empty
 from txflow.sources.topic import MESSAGE_SCHEMA
 
 BATCH_COLUMN = "batch"
@@ -88,9 +89,7 @@ def update_log_writer(out_dir: str):
 
 def read_latest(spark: SparkSession, out_dir: str, keys: list[str], schema: str) -> DataFrame:
     """Per key, the rows of the newest batch that wrote that key."""
-    if not os.path.isdir(out_dir) and "://" not in out_dir:
-        return spark.createDataFrame([], schema)
-    log = spark.read.schema(f"{schema}, {BATCH_COLUMN} bigint").parquet(out_dir)
+    log = read_or_empty(spark, out_dir, f"{schema}, {BATCH_COLUMN} bigint")
     newest = log.groupBy(*keys).agg(F.max(BATCH_COLUMN).alias("_newest"))
     right = newest.select(*[F.col(k).alias(f"_k_{k}") for k in keys], "_newest")
     cond = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in keys])
