@@ -25,6 +25,8 @@ from txflow.sources.tables import read_table
 WINDOW = 13
 #: Rows up to which a side is broadcast; none is wider than a window and the ids of its items.
 BROADCAST_ROWS = 200_000
+#: Candidate places, of some 400 bytes each, up to which the documents that have them are broadcast.
+BROADCAST_PLACES = 100_000
 #: What stands between words once ASCII capitals count as letters: ASCII characters but letters and digits.
 BETWEEN = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
@@ -84,10 +86,12 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW, share
     candidates = at.join(sized(windows), "word").where((begin >= 0) & (begin + F.col("size") <= F.col("n_words")))
     places = candidates.select("doc_id", F.struct(begin.alias("begin"), "passage", "items").alias("place")).distinct()
     places = materialize(places.groupBy("doc_id").agg(F.collect_list("place").alias("places")))
+    total = places.agg(F.coalesce(F.sum(F.size("places")), F.lit(0))).first()[0]
+    places = F.broadcast(places) if total <= BROADCAST_PLACES else places
     matches = F.filter("places", lambda p: F.slice("words", p["begin"] + 1, F.size(p["passage"])) == p["passage"])
     spans = F.transform("found", lambda p: F.sequence(p["begin"], p["begin"] + F.size(p["passage"]) - 1))
     return (
-        numbered.join(sized(places), "doc_id", "left")
+        numbered.join(places, "doc_id", "left")
         .select("doc_id", F.size("words").alias("n_words"), F.coalesce(matches, F.array()).alias("found"))
         .select(
             "doc_id",
