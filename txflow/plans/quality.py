@@ -64,17 +64,13 @@ def redelivered_messages(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_message_bodies(spark: SparkSession, folder: str) -> DataFrame:
     """Identical payloads under different message ids.
 
-    A first pass groups a 64-bit hash of each payload with its message id, a
-    narrow shuffle; only payloads whose hash has several ids are then grouped
-    by their exact bytes, so payload text is shuffled for the candidates alone.
+    Payloads are grouped by SHA-256 and length, so their bytes never leave the scan.
     """
     prepare(spark)
-    topic = read_topic(spark, folder).withColumn("_h", F.xxhash64("value"))
-    candidates = (
-        topic.groupBy("_h").agg(F.count_distinct("msg_id").alias("_ids")).where(F.col("_ids") > 1).select("_h")
+    payloads = read_topic(spark, folder).select(
+        F.sha2("value", 256).alias("digest"), F.octet_length("value").cast("int").alias("value_bytes"), "msg_id", "publish_time"
     )
-    shared = topic.join(candidates, "_h", "left_semi")
-    per_value = shared.groupBy("_h", "value").agg(
+    per_value = payloads.groupBy("digest", "value_bytes").agg(
         F.min("msg_id").alias("first_msg_id"),
         F.count_distinct("msg_id").alias("msg_ids"),
         F.count(F.lit(1)).alias("deliveries"),
@@ -82,12 +78,7 @@ def duplicate_message_bodies(spark: SparkSession, folder: str) -> DataFrame:
         F.max("publish_time").alias("last_publish"),
     )
     return per_value.where(F.col("msg_ids") > 1).select(
-        "first_msg_id",
-        "msg_ids",
-        "deliveries",
-        "first_publish",
-        "last_publish",
-        F.octet_length("value").cast("int").alias("value_bytes"),
+        "first_msg_id", "msg_ids", "deliveries", "first_publish", "last_publish", "value_bytes"
     )
 
 
