@@ -10,6 +10,7 @@ import pytest
 
 from helpers import rows_of, same_rows
 from txflow.plans import ingestion
+from txflow.session import materialize
 from txflow.sources.api import fetch_urls
 from txflow.sources.topic import read_topic_dir
 
@@ -121,6 +122,17 @@ def test_fetch_file_urls(spark, workdir):
         fetch_urls(spark.createDataFrame([(urls[-1],)], "url string"), fail_on_error=True).collect()
 
 
+def test_fetched_rows_are_published_as_they_are(spark, workdir):
+    # Made-up responses in data URLs; the second URL is malformed, the last is missing.
+    links = [(7, 'data:,[{"a":1},{"a":2}]'), (8, "http://a b/"), (9, None)]
+    fetches = materialize(fetch_urls(spark.createDataFrame(links, "fetch_id bigint, url string")))
+    assert sorted((r.fetch_id, r.status) for r in fetches.collect()) == [(7, 200), (8, 0), (9, 0)]
+    drops = spark.createDataFrame([], "path string, body string")
+    counts, skipped = ingestion.run_ingestion(spark, drops, fetches, os.path.join(workdir, "topic"))
+    assert counts["api"] == 2
+    assert sorted(r.fetch_id for r in skipped.collect()) == [8, 9]
+
+
 def test_encode_round_trip(spark, data_root):
     from pyspark.sql import functions as F
 
