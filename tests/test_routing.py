@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 import brute
 from txflow.operators.decode import decode_items
 from txflow.operators.lookups import PRODUCTS, USERS, collapse
-from txflow.operators.routing import error_rows, route, transaction_rows
+from txflow.operators.routing import error_rows, python_float_text, route, transaction_rows
 
 # Made-up lookup rows for the test.
 USERS_ROWS = [
@@ -52,6 +52,11 @@ CASES = [
     ("M26", b'{"user_id":"u1","product_id":"p1","transaction_amount":-12345678.50}', "below_threshold", "Transaction amount -12345678.5 below threshold"),
     ("M27", b'{"user_id":"u1","product_id":"p1","transaction_amount":0.10}', "below_threshold", "Transaction amount 0.1 below threshold"),
     ("M28", b'{"user_id":"u1","product_id":"p1","transaction_amount":-10.0}', "below_threshold", "Transaction amount -10.0 below threshold"),
+    ("M29", b'{"user_id":12.0,"product_id":"p1"}', "unknown_user", "User ID 12.0 not found in user lookup"),
+    ("M30", b'{"user_id":"u1","product_id":1e3}', "unknown_product", "Product ID 1e3 not found in product lookup"),
+    ("M31", b'{"user_id":"u1","product_id":"p1","transaction_amount":-12345678.901234567}', "below_threshold", "Transaction amount -12345678.901234567 below threshold"),
+    ("M32", b'{"user_id":"u1","product_id":"p1","transaction_amount":-1.5e9}', "below_threshold", "Transaction amount -1500000000.0 below threshold"),
+    ("M33", b'{"user_id":"u1","product_id":"p1","transaction_amount":0.0}', "below_threshold", "Transaction amount 0.0 below threshold"),
 ]
 
 
@@ -159,3 +164,9 @@ def test_matches_plain_python(spark, data_root, which):
             want_messages.append(f"Transaction amount {e['amount_text']} below threshold")
     msgs = [r.error_message for r in error_log_entries(spark, folder).select("error_message").collect()]
     assert sorted(msgs) == sorted(want_messages)
+
+
+def test_floats_print_as_python_prints_them(spark):
+    values = [0.0, 5.0, 0.5, 9.99, -10.0, 0.0001, 0.00001, 1.5e-7, 123456.789, 1e7, 1.25e15, 1e16, -3.25e20, 100.25, 0.012]
+    found = spark.createDataFrame([(v,) for v in values], "v double").select("v", python_float_text(F.col("v").cast("string")).alias("t"))
+    assert [r.t for r in found.collect()] == [repr(v) for v in values]

@@ -46,21 +46,40 @@ TRANSACTION_COLUMNS = (
 )
 
 _INTEGER_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT)$"
+_NUMBER_PARTS = r"^(-?)(\d+)\.?(\d*)(?:E(-?\d+))?$"
 
 
-def python_float_text(decimal_text: Column) -> Column:
-    """How Python prints a JSON number with a fraction, from its plain decimal digits.
+def python_float_text(number: Column) -> Column:
+    """How Python prints the float that a decimal or DOUBLE text such as ``9.50`` or ``1.5E7`` stands for.
 
-    Python reads such a number as a float and prints the shortest text that
-    reads back: ``9.50`` as ``9.5``, ``5.0`` as ``5.0``, ``12345678.50`` as
-    ``12345678.5``.  A plain decimal of up to 15 significant digits already
-    is that text once trailing zeros are gone (the VARIANT drops them), with
-    ``.0`` added to whole numbers.  Longer digit strings are printed from the
-    DOUBLE instead.
+    The digits stay and are laid out anew: plainly from 0.0001 up to 1e16
+    (``9.5``, ``5.0``, ``15000000.0``), else with an exponent (``1e-05``).
     """
-    digits = F.length(F.regexp_replace(F.regexp_replace(decimal_text, r"[-.]", ""), r"^0+", ""))
-    with_point = F.when(decimal_text.contains("."), decimal_text).otherwise(F.concat(decimal_text, F.lit(".0")))
-    return F.when(digits <= 15, with_point).otherwise(decimal_text.try_cast("double").cast("string"))
+    sign, whole, fraction, exponent = (F.regexp_extract(number, _NUMBER_PARTS, i) for i in range(1, 5))
+    written = F.concat(whole, fraction)
+    leading = F.length(written) - F.length(F.ltrim(written, F.lit("0")))
+    digits = F.trim(written, F.lit("0"))
+    # The value is 0.<digits> times ten to the power of ``point``.
+    point = F.length(whole) - leading + F.coalesce(exponent.try_cast("int"), F.lit(0))
+    split = F.concat(F.substring(digits, F.lit(1), point), F.lit("."), F.substring(digits, point + 1, F.length(digits)))
+    plain = (
+        F.when(point <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits))
+        .when(point >= F.length(digits), F.concat(F.rpad(digits, point, F.lit("0")), F.lit(".0")))
+        .otherwise(split)
+    )
+    mantissa = F.concat(F.substring(digits, 1, 1), F.when(F.length(digits) > 1, F.concat(F.lit("."), F.substring(digits, F.lit(2), F.length(digits)))).otherwise(""))
+    power = F.concat(F.when(point < 1, "e-").otherwise("e+"), F.format_string("%02d", F.abs(point - 1)))
+    laid_out = F.when(digits == "", "0.0").when(point.between(-3, 16), plain).otherwise(F.concat(mantissa, power))
+    return F.concat(sign, laid_out)
+
+
+def number_as_written(member: str, value: Column) -> Column:
+    """The digits an item's text has for a numeric member (``12.0``, ``1e3``); NULL if they aren't those of ``value``.
+
+    A nested member of the same name may come first in the text, hence the comparison.
+    """
+    written = F.regexp_extract("item_text", rf'"{member}"\s*:\s*(-?\d[\d.eE+-]*)', 1)
+    return F.when(written.try_cast("double") == F.variant_get(value, "$", "double"), written)
 
 
 def record_fields(items: DataFrame) -> DataFrame:
@@ -69,7 +88,8 @@ def record_fields(items: DataFrame) -> DataFrame:
     ``user_text``/``product_text``: the id as text (string, JSON text, or NULL).
     ``user_key``/``product_key``: the id when it is a JSON string, else NULL.
     ``user_can``/``product_can``: whether the id may match a lookup key at all.
-    ``amount_text``: the amount as Python would print it; ``amount``: its DOUBLE.
+    ``amount_text``: the amount's text; ``amount``: its DOUBLE.
+    ``amount_is_float``: whether the amount is a JSON number with a fraction or an exponent.
     ``transaction_time``: ISO local date-time text read as UTC.
 
     The work is staged: members are extracted once, their types read once,
@@ -88,6 +108,7 @@ def record_fields(items: DataFrame) -> DataFrame:
         cols[f"{name}_text"] = (
             F.when(kind == "string", text)
             .when(kind.isNull() | (kind == "null"), F.lit(None).cast("string"))
+            .when(kind == "number", F.coalesce(number_as_written(members[name], F.col(f"_{name}")), F.to_json(F.col(f"_{name}"))))
             .otherwise(F.to_json(F.col(f"_{name}")))
         )
         cols[f"{name}_key"] = text
@@ -96,12 +117,15 @@ def record_fields(items: DataFrame) -> DataFrame:
     integral = F.col("_amount_schema").rlike(_INTEGER_TYPE)
     numeric_text = a_text.rlike(NUMERIC_TEXT)
     a_double = F.variant_get(a, "$", "double")
+    # Up to 15 digits a decimal text is the shortest that reads back as its float; longer ones are rounded to it.
+    short = F.length(F.regexp_replace(F.to_json(a), r"^-?0*\.?0*|\.", "")) <= 15
     cols["amount_text"] = (
         F.when(a_kind == "string", a_text)
         .when((a_kind == "number") & integral, F.to_json(a))
-        .when((a_kind == "number") & F.col("_amount_schema").startswith("DECIMAL"), python_float_text(F.to_json(a)))
+        .when((a_kind == "number") & short, F.to_json(a))
         .when(a_kind == "number", a_double.cast("string"))
     )
+    cols["amount_is_float"] = (a_kind == "number") & ~integral
     cols["amount"] = F.when(a_kind == "number", a_double).when(numeric_text, a_text.try_cast("double"))
     cols["transaction_time"] = local_datetime_utc(F.col("_time_str"))
     scratch = [c for c in staged.columns if c.startswith("_") and c not in items.columns]
@@ -131,9 +155,14 @@ def route(items: DataFrame, users: DataFrame, products: DataFrame, threshold: fl
     return enrich(items, users, products).withColumn("outcome", outcome_column(threshold))
 
 
-def transaction_rows(routed: DataFrame) -> DataFrame:
-    """The ``transaction_data`` columns of accepted items."""
-    return routed.where(F.col("outcome") == ACCEPTED).select(
+def output_rows(routed: DataFrame) -> DataFrame:
+    """What both output tables need of each item: ``outcome``, the ``transaction_data`` columns and, of rejected
+    items alone, ``error_message`` and ``original_record``."""
+    outcome = F.col("outcome")
+    amount_rule = outcome.isin(AMOUNT_NOT_NUMERIC, BELOW_THRESHOLD)
+    record = F.when(amount_rule, enriched_record_json(F.col("item"))).otherwise(F.col("item_text"))
+    return routed.select(
+        "outcome",
         F.col("user_key").alias("user_id"),
         "user_name",
         "user_email",
@@ -142,9 +171,38 @@ def transaction_rows(routed: DataFrame) -> DataFrame:
         "product_category",
         F.col("amount").alias("transaction_amount"),
         "transaction_time",
+        error_message_column().alias("error_message"),
+        F.when(outcome != ACCEPTED, record).alias("original_record"),
+    )
+
+
+def accepted_rows(outputs: DataFrame) -> DataFrame:
+    """The ``transaction_data`` rows among :func:`output_rows`."""
+    return outputs.where(F.col("outcome") == ACCEPTED).select(*TRANSACTION_COLUMNS)
+
+
+def rejected_rows(outputs: DataFrame, clock: Column | None = None) -> DataFrame:
+    """The ``error_logs`` rows among :func:`output_rows`: reason, original record, time.
+
+    ``clock`` is the run's time (``current_timestamp()`` by default, one value
+    per query); no column is ever NULL.
+    """
+    clock = F.current_timestamp() if clock is None else clock
+    return outputs.where(F.col("outcome") != ACCEPTED).select(
+        "error_message", "original_record", clock.cast("timestamp").alias("error_time")
     )
 
 
+def transaction_rows(routed: DataFrame) -> DataFrame:
+    """The ``transaction_data`` rows of accepted items."""
+    return accepted_rows(output_rows(routed))
+
+
+def error_rows(routed: DataFrame, clock: Column | None = None) -> DataFrame:
+    """The ``error_logs`` rows of rejected items."""
+    return rejected_rows(output_rows(routed), clock)
+
+
 def enriched_record_json(item: Column) -> Column:
     """The record with the four lookup attributes set (JSON null for NULL), other members kept."""
     members = item.cast("map<string,variant>")
@@ -154,7 +212,8 @@ def enriched_record_json(item: Column) -> Column:
 
 
 def error_message_column() -> Column:
-    outcome = F.col("outcome")
+    outcome, amount = F.col("outcome"), F.col("amount_text")
+    printed = F.when(F.col("amount_is_float"), python_float_text(amount)).otherwise(amount)
     return (
         F.when(outcome == MALFORMED, F.lit("Malformed message"))
         .when(
@@ -170,21 +229,6 @@ def error_message_column() -> Column:
         .when(outcome == AMOUNT_NOT_NUMERIC, F.lit("Transaction amount missing or not numeric"))
         .when(
             outcome == BELOW_THRESHOLD,
-            F.concat(F.lit("Transaction amount "), F.col("amount_text"), F.lit(" below threshold")),
+            F.concat(F.lit("Transaction amount "), printed, F.lit(" below threshold")),
         )
     )
-
-
-def error_rows(routed: DataFrame, clock: Column | None = None) -> DataFrame:
-    """The ``error_logs`` rows of rejected items: reason, original record, time.
-
-    ``clock`` is the run's time (``current_timestamp()`` by default, one value
-    per query); no column is ever NULL.
-    """
-    clock = F.current_timestamp() if clock is None else clock
-    amount_rule = F.col("outcome").isin(AMOUNT_NOT_NUMERIC, BELOW_THRESHOLD)
-    return routed.where(F.col("outcome") != ACCEPTED).select(
-        error_message_column().alias("error_message"),
-        F.when(amount_rule, enriched_record_json(F.col("item"))).otherwise(F.col("item_text")).alias("original_record"),
-        clock.cast("timestamp").alias("error_time"),
-    )

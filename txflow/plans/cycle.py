@@ -16,8 +16,7 @@ from txflow.session import prepare
 from txflow.sources.api import answered
 from txflow.sources.topic import publish, to_messages
 from txflow.sources.warehouse import LOAD_COLUMN, read_transactions
-from txflow.streaming.enrichment import query_id, start_enrichment
-from txflow.streaming.common import drain
+from txflow.streaming.enrichment import run_enrichment
 
 
 def run_cycle(
@@ -40,11 +39,9 @@ def run_cycle(
         F.col("body").alias("text"),
     )
     published = publish(to_messages(responses, cycle_id), topic_dir)
-    drain(start_enrichment(spark, topic_dir, users, products, tables_root, checkpoint))
-    stream_prefix = f"{query_id(spark, checkpoint)}-"
+    streamed = run_enrichment(spark, topic_dir, users, products, tables_root, checkpoint)
     load_id = f"bulk-{cycle_id}"
     loaded, refused = bulk_load(spark, csv_files, tables_root, quarantine=True, load_id=load_id)
-    rows = read_transactions(spark, tables_root, with_load=True)
-    appended = rows.where(F.col(LOAD_COLUMN).startswith(stream_prefix) | (F.col(LOAD_COLUMN) == load_id)).drop(LOAD_COLUMN)
+    bulk = read_transactions(spark, tables_root, with_load=True).where(F.col(LOAD_COLUMN) == load_id).drop(LOAD_COLUMN)
     report = {"published": published, "bulk_loaded": loaded, "refused": refused}
-    return appended, report
+    return streamed.unionByName(bulk), report

@@ -1,6 +1,6 @@
 """The continuous enrichment job: topic -> transaction_data and error_logs.
 
-Each micro-batch is decoded and routed once (persisted; a batch read as
+Each micro-batch is decoded and routed once (the output columns are persisted; a batch read as
 fewer splits than the cluster has cores is spread first), then written to both tables
 under the load id ``<query id>-<batch id>``.  Both writes replace only their
 own load partition, so a batch replayed after a failure - even one between
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from txflow.operators.decode import decode_items
-from txflow.operators.routing import DEFAULT_THRESHOLD, error_rows, route, transaction_rows
+from txflow.operators.routing import DEFAULT_THRESHOLD, accepted_rows, output_rows, rejected_rows, route
 from txflow.session import prepare
 from txflow.sources.tables import spread
 from txflow.sources.warehouse import LOAD_COLUMN, append_errors, append_transactions, read_transactions
@@ -63,14 +63,14 @@ def start_enrichment(
         if "id" not in state:
             state["id"] = query_id(batch.sparkSession, checkpoint)
         load_id = f"{state['id']}-{batch_id}"
-        routed = route(decode_items(spread(batch)), user_side, product_side, threshold).persist()
+        outputs = output_rows(route(decode_items(spread(batch)), user_side, product_side, threshold)).persist()
         try:
-            append_transactions(transaction_rows(routed), tables_root, load_id)
+            append_transactions(accepted_rows(outputs), tables_root, load_id)
             if between_writes is not None:
                 between_writes(batch_id)
-            append_errors(error_rows(routed, clock), tables_root, load_id)
+            append_errors(rejected_rows(outputs, clock), tables_root, load_id)
         finally:
-            routed.unpersist()
+            outputs.unpersist()
 
     writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     if available_now:
@@ -80,11 +80,12 @@ def start_enrichment(
     return writer.start()
 
 
-def rows_of_query(spark: SparkSession, tables_root: str, checkpoint: str) -> DataFrame:
-    """The transaction_data rows appended by the query of ``checkpoint``."""
+def rows_of_query(spark: SparkSession, tables_root: str, checkpoint: str, first_batch: int = 0) -> DataFrame:
+    """The transaction_data rows that the query of ``checkpoint`` appended from batch ``first_batch`` on."""
     qid = query_id(spark, checkpoint)
     rows = read_transactions(spark, tables_root, with_load=True)
-    return rows.where(F.col(LOAD_COLUMN).startswith(f"{qid}-")).drop(LOAD_COLUMN)
+    batch = F.substring_index(LOAD_COLUMN, "-", -1).try_cast("bigint")
+    return rows.where(F.col(LOAD_COLUMN).startswith(f"{qid}-") & (batch >= first_batch)).drop(LOAD_COLUMN)
 
 
 def run_enrichment(
@@ -94,8 +95,21 @@ def run_enrichment(
     products: DataFrame,
     tables_root: str,
     checkpoint: str,
+    between_writes: Callable[[int], None] | None = None,
     **options,
 ) -> DataFrame:
-    """Drain the topic through the enrichment stream and return the rows this query appended."""
-    drain(start_enrichment(spark, topic_path, users, products, tables_root, checkpoint, **options))
-    return rows_of_query(spark, tables_root, checkpoint)
+    """Drain the topic through the enrichment stream and return the rows this run appended.
+
+    A restart goes on after the last finished batch, so its rows are those
+    from the first batch it wrote.
+    """
+    written: list[int] = []
+
+    def note(batch_id: int) -> None:
+        written.append(batch_id)
+        if between_writes is not None:
+            between_writes(batch_id)
+
+    drain(start_enrichment(spark, topic_path, users, products, tables_root, checkpoint, between_writes=note, **options))
+    rows = rows_of_query(spark, tables_root, checkpoint, min(written, default=0))
+    return rows if written else rows.limit(0)
