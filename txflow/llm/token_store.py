@@ -33,6 +33,9 @@ SHARD_BYTES = 1 << 22
 STRETCH = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 #: Where splitting at spaces would not give such stretches.
 UNEVEN = re.compile(f" [{SPACE}]|^ | $")
+#: Places inside a stretch that no token spans either: a single line feed, and a mark at the end after a Latin letter.
+TWO_LINES = re.compile(r"(.*\S)\n(\S.*)", re.DOTALL)
+MARKED = re.compile(r"(.*[A-Za-zÀ-ÖØ-öø-ɏ])([.,;:!?])", re.DOTALL)
 SLOT = np.dtype([("fingerprint", "<u4"), ("begin", "<u4"), ("end", "<u4")])
 WORD = (1 << 64) - 1
 
@@ -111,12 +114,21 @@ def find(doc_id: int | None, repeat: int, seeds: np.ndarray, slots: np.ndarray)
 
 
 class Encoder:
-    """Encodes text with the tokenizers library, remembering the ids of recurring stretches."""
+    """Encodes text with the tokenizers library, remembering the ids of recurring stretches and their parts."""
 
     def __init__(self, tokenizer: bytes):
-        library = Tokenizer.from_str(tokenizer.decode())
-        self.known = Memo(lambda text: pack(library.encode(text, add_special_tokens=False).ids), 500_000)
-        self.after_space = Memo(lambda word: pack(library.encode(" " + word, add_special_tokens=False).ids), 500_000)
+        self.library = Tokenizer.from_str(tokenizer.decode())
+        self.known = Memo(lambda text: self._encoded(text, "", self.known), 500_000)
+        self.after_space = Memo(lambda word: self._encoded(word, " ", self.after_space), 500_000)
+
+    def _encoded(self, text: str, before: str, alike: Memo) -> bytes:
+        """Ids of ``before + text``; ``alike`` has those of other texts after ``before``."""
+        if len(text) <= alike.longest:
+            if parts := TWO_LINES.fullmatch(text):
+                return alike[parts[1]] + self.known["\n"] + self.known[parts[2]]
+            if parts := MARKED.fullmatch(text):
+                return alike[parts[1]] + self.known[parts[2]]
+        return pack(self.library.encode(before + text, add_special_tokens=False).ids)
 
     def encode(self, text: str) -> bytes:
         """Token ids as little-endian unsigned 32-bit integers."""
