@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txflow.llm.decontaminate import contamination, sized
-from txflow.llm.language_id import UNDETERMINED, language_of, language_samples
+from txflow.llm.language_id import language_of, language_samples
 from txflow.llm.piece_codec import encode_documents
 from txflow.llm.simhash import near_duplicates
 from txflow.llm.suffix_dedup import remove_repeats
@@ -21,10 +21,13 @@ from txflow.sources.tables import read_table
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents in no language: null texts and those without a letter."""
+    """Drop documents in no language: null texts and those without a letter.
+
+    Without labelled documents no language can be named, and texts with letters stay all the same.
+    """
     prepare(spark)
     found = language_of(spark, language_samples(docs))
-    return docs.where(found["lang_pred"] != UNDETERMINED)
+    return docs.where(found["has_letters"])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

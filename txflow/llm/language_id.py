@@ -88,13 +88,13 @@ class Identifier:
 
         self.known = Memo(parse)
 
-    def identify(self, text: str | None) -> tuple[str, float]:
+    def identify(self, text: str | None) -> tuple[str, float, bool]:
         total = sum(map(self.known.__getitem__, (text or "").lower().split()))
         if not total or not self.names:
-            return UNDETERMINED, 0.0
+            return UNDETERMINED, 0.0, total > 0
         counts = [(total >> FIELD * (i + 1)) % (1 << FIELD) * w for i, w in enumerate(self.weights)]
         (best, name), *others = sorted(zip(counts, self.names))
-        return name, 1 - best / others[0][0] if others else 1.0
+        return name, 1 - best / others[0][0] if others else 1.0, True
 
 
 @lru_cache(maxsize=1)
@@ -120,18 +120,19 @@ def language_samples(docs: DataFrame) -> dict[str, str]:
 
 
 def language_of(spark: SparkSession, samples: dict[str, str], text: str = "text") -> Column:
-    """``lang_pred`` and ``score`` (0 to 1, the lead over the next language) of each whole text, as a struct.
+    """``lang_pred``, ``score`` (0 to 1, the lead over the next language) and ``has_letters`` of each whole text, as a struct.
 
     A null text, one without letters, or any text when no language was learned
-    is ``und`` with score 0.  Ties go to the first language by name.
+    is ``und`` with score 0; ``has_letters`` tells the last case from the
+    others.  Ties go to the first language by name.
     """
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     shared = spark.sparkContext.broadcast(tuple(sorted(samples.items())))
 
-    @F.pandas_udf("lang_pred string, score double")
+    @F.pandas_udf("lang_pred string, score double, has_letters boolean")
     def predict(texts: pd.Series) -> pd.DataFrame:
         own = identifier(shared.value)
-        return pd.DataFrame([own.identify(x) for x in texts], columns=["lang_pred", "score"])
+        return pd.DataFrame([own.identify(x) for x in texts], columns=["lang_pred", "score", "has_letters"])
 
     return predict(text)
 
@@ -140,4 +141,5 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted language of every document, learned from the labelled documents that are not held out."""
     docs = documents(spark, folder, "doc_id", "text", "lang")
     found = language_of(spark, language_samples(docs.where(~held_out())))
-    return docs.select("doc_id", held_out().alias("held_out"), found.alias("found")).select("doc_id", "held_out", "found.*")
+    found = docs.select("doc_id", held_out().alias("held_out"), found.alias("found"))
+    return found.select("doc_id", "held_out", "found.lang_pred", "found.score")
