@@ -1,8 +1,9 @@
 """Prepare a text corpus for training: from raw documents to token ids, in five stages.
 
 Each stage takes what its predecessor kept.  All but the last return the
-columns of the documents table (``doc_id, text, lang, source, n_chars``); ids
-are taken to be unique.
+columns of the documents table (``doc_id, text, lang, source, n_chars``).  Rows
+may repeat, and different texts may share an id: stages tell rows apart by a
+number of their own.
 """
 
 from __future__ import annotations
@@ -20,6 +21,16 @@ from txflow.session import materialize, prepare
 from txflow.sources.tables import read_table
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number for every row in ``_row``, stored so that each reader sees the same numbers."""
+    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+
+
+def texts_by_row(rows: DataFrame) -> DataFrame:
+    """Numbered rows as ``doc_id, text``, with the row's number for its id."""
+    return rows.select(F.col("_row").alias("doc_id"), "text")
+
+
 def identify_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents in no language: null texts and those without a letter.
 
@@ -31,11 +42,13 @@ def identify_languages(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep one row of each group of near duplicates: the one with the smallest id, and the first of those that share it."""
     prepare(spark)
-    groups = near_duplicates(docs, words=4, bits=4)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_id"))
-    return docs.join(first, docs["doc_id"].eqNullSafe(first["_id"]), "left_semi")
+    rows = numbered(docs)
+    groups = near_duplicates(texts_by_row(rows), words=4, bits=4).select(F.col("doc_id").alias("_row"), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    first = rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(F.min(order).alias("first"))
+    return rows.join(first.select("first._row"), "_row", "left_semi").select(*docs.columns)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -44,19 +57,21 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str)
     A character of which only some bytes were repeated goes as well.
     """
     prepare(spark)
-    kept = remove_repeats(docs).select(F.col("doc_id").alias("_id"), F.try_validate_utf8("kept").alias("valid"), "kept")
+    rows = numbered(docs)
+    kept = remove_repeats(texts_by_row(rows)).select(F.col("doc_id").alias("_row"), F.try_validate_utf8("kept").alias("valid"), "kept")
     whole = F.coalesce("valid", F.regexp_replace(F.make_valid_utf8("kept"), "�", ""))
     text = F.when(F.col("text").isNotNull(), whole)
-    found = docs.join(kept, docs["doc_id"].eqNullSafe(kept["_id"])).withColumn("text", text)
+    found = rows.join(kept, "_row").withColumn("text", text)
     return found.withColumn("n_chars", F.length("text").cast("bigint")).select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents of which a twentieth or more is made of benchmark passages."""
     prepare(spark)
-    found = contamination(docs, read_table(spark, folder, "benchmark"))
-    bad = sized(materialize(found.where("contaminated").select(F.col("doc_id").alias("_id"))))
-    return docs.join(bad, docs["doc_id"].eqNullSafe(bad["_id"]), "left_anti")
+    rows = numbered(docs)
+    found = contamination(texts_by_row(rows), read_table(spark, folder, "benchmark"))
+    bad = sized(materialize(found.where("contaminated").select(F.col("doc_id").alias("_row"))))
+    return rows.join(bad, "_row", "left_anti").select(*docs.columns)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
