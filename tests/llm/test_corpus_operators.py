@@ -170,6 +170,21 @@ def test_quality_rejects_what_is_unlike_its_source(spark, empty):
     assert quality_outliers.quality(empty).count() == 0
 
 
+def test_quality_judges_rare_languages_and_sources(spark):
+    rng = random.Random(6)
+    junk = lambda: made_up(rng, "aa", 80).replace(" ", "### ")
+    # One source of the language aa is small, and so is all of bb; each has one text full of symbols.
+    kinds = [("aa", "web", 100), ("aa", "rare", 5), ("bb", "web", 5)]
+    table = [(made_up(rng, "aa", 80), lang, source) for lang, source, n in kinds for _ in range(n)]
+    table += [(junk(), "aa", "rare"), (junk(), "bb", "web")]
+    docs = spark.createDataFrame([(i, *row, 0, 0, 0) for i, row in enumerate(table)], SCHEMA)
+    found = quality_outliers.quality(docs)
+    assert [row.doc_id for row in found.where("not kept").orderBy("doc_id").collect()] == [110, 111]
+    # A small table is judged as well.
+    few = quality_outliers.quality(docs.where("doc_id >= 100"))
+    assert {row.doc_id for row in few.where("not kept").collect()} == {110, 111}
+
+
 def test_contamination(spark, docs, empty):
     rng = random.Random(9)
     items = [(1, made_up(rng, "aa", 30)), (2, "Only Five WORDS in here"), (3, None), (None, "no id"), (4, "...")]

@@ -4,7 +4,9 @@ Fixed rules reject texts that are very short or repeat themselves.  What is
 left is judged against its own kind: for each language and source the minimum
 covariance determinant estimate gives the centre and shape of the bulk of the
 texts' statistics, which junk can't pull towards itself, and a text whose
-Mahalanobis distance from it is far too large is rejected.
+Mahalanobis distance from it is far too large is rejected.  Where a language
+and source have too few texts for that, the estimate is over the whole
+language, and where that has too few as well, over all texts.
 
 The estimate is found by concentration steps: distances from the current
 estimate, then mean and covariance of the three quarters of rows that are
@@ -13,6 +15,9 @@ nearest.  Each step aggregates one narrow table by group.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,11 +27,12 @@ from txflow.session import materialize
 
 SPACE = " \t\n\x0b\f\r"
 SHINGLE = 8
-KEYS = ("lang", "source")
+#: What texts are judged by: 0 for their language and source, 1 for their language (source is null), 2 for all (both are).
+KEYS = ("level", "by_lang", "by_source")
 FEATURES = ("word_length", "symbols", "repeated_lines", "repeated_words")
 #: Share of a group's rows that the estimate rests on, and how often it is refined.
 CORE, STEPS = 0.75, 3
-#: Groups with fewer rows have no estimate of their own; all their rows pass.
+#: Languages and sources with fewer rows have no estimate of their own and are judged by the next wider one.
 LEAST_ROWS = 50
 #: Least standard deviation of a feature: where nearly all rows agree, small differences mean nothing.
 LEAST_SPREAD = 0.25
@@ -96,29 +102,51 @@ def estimates(rows: DataFrame) -> DataFrame:
     pairs = [(i, j) for i in range(len(FEATURES)) for j in range(i + 1)]
     means = [F.avg(name).alias(f"m{i}") for i, name in enumerate(FEATURES)]
     spreads = [F.covar_pop(FEATURES[i], FEATURES[j]).alias(f"c{i}{j}") for i, j in pairs]
-    found = rows.groupBy(*KEYS).agg(F.count("*").alias("n"), *means, *spreads)
+    found = rows.groupBy(*KEYS).agg(*means, *spreads)
     for i, j in pairs:
         rest = F.col(f"c{i}{j}") - sum((F.col(f"l{i}{k}") * F.col(f"l{j}{k}") for k in range(j)), F.lit(0.0))
         factor = F.sqrt(F.greatest(rest, F.lit(0.0)) + LEAST_SPREAD**2) if i == j else rest / F.col(f"l{j}{j}")
         found = found.withColumn(f"l{i}{j}", factor)
-    return materialize(found.select(*KEYS, "n", *[f"m{i}" for i in range(len(FEATURES))], *[f"l{i}{j}" for i, j in pairs]))
+    return materialize(found.select(*KEYS, *[f"m{i}" for i in range(len(FEATURES))], *[f"l{i}{j}" for i, j in pairs]))
 
 
-def with_groups(rows: DataFrame, groups: DataFrame) -> DataFrame:
+def with_groups(rows: DataFrame, groups: DataFrame, keys: tuple[str, ...] = KEYS) -> DataFrame:
     """``rows`` with the columns of their group; null keys are a group like any other."""
-    other = groups.withColumnsRenamed({key: f"_{key}" for key in KEYS})
-    same = [rows[key].eqNullSafe(other[f"_{key}"]) for key in KEYS]
-    return rows.join(sized(other), same[0] & same[1], "left").drop(*[f"_{key}" for key in KEYS])
+    other = groups.withColumnsRenamed({key: f"_{key}" for key in keys})
+    same = [rows[key].eqNullSafe(other[f"_{key}"]) for key in keys]
+    return rows.join(sized(other), reduce(and_, same), "left").drop(*[f"_{key}" for key in keys])
+
+
+def at_level(rows: DataFrame, level: Column) -> DataFrame:
+    """``rows`` with the keys of the group they have at a level."""
+    by_lang, by_source = F.when(F.col("level") < 2, F.col("lang")), F.when(F.col("level") < 1, F.col("source"))
+    return rows.withColumn("level", level).withColumns({"by_lang": by_lang, "by_source": by_source})
+
+
+def levels(passed: DataFrame) -> DataFrame:
+    """``lang, source, own, serves``: the level that judges these rows, and all levels whose estimates they are part of."""
+    groups = materialize(passed.groupBy("lang", "source").agg(F.count("*").alias("n")))
+    languages = materialize(groups.groupBy("lang").agg(F.sum("n").alias("in_lang"), F.min("n").alias("least")))
+    scarce = languages.where(F.col("in_lang") < LEAST_ROWS).limit(1).count() > 0
+    enough, enough_in_lang = F.col("n") >= LEAST_ROWS, F.col("in_lang") >= LEAST_ROWS
+    serves = F.array(
+        F.when(enough, 0),
+        F.when(enough_in_lang & (F.col("least") < LEAST_ROWS), 1),
+        F.when(F.lit(scarce), 2),
+    )
+    own = F.when(enough, 0).when(enough_in_lang, 1).otherwise(2)
+    found = with_groups(groups, languages, ("lang",))
+    return materialize(found.select("lang", "source", own.alias("own"), F.array_compact(serves).alias("serves")))
 
 
 def distances(rows: DataFrame, groups: DataFrame) -> DataFrame:
-    """``rows`` with the squared Mahalanobis distance from their group's estimate, and the group's size ``n``."""
+    """``rows`` with the squared Mahalanobis distance from their group's estimate."""
     found = with_groups(rows, groups)
     for i, name in enumerate(FEATURES):
         rest = F.col(name) - F.col(f"m{i}") - sum((F.col(f"l{i}{k}") * F.col(f"z{k}") for k in range(i)), F.lit(0.0))
         found = found.withColumn(f"z{i}", rest / F.col(f"l{i}{i}"))
     squared = sum((F.col(f"z{i}") * F.col(f"z{i}") for i in range(len(FEATURES))), F.lit(0.0))
-    return found.select(*rows.columns, "n", squared.alias("distance"))
+    return found.select(*rows.columns, squared.alias("distance"))
 
 
 def quality(docs: DataFrame) -> DataFrame:
@@ -126,24 +154,28 @@ def quality(docs: DataFrame) -> DataFrame:
 
     ``base_failed`` marks texts under 20 words, null ones included, or with
     over 30 % repeated words.  ``kept`` also needs the text not to be an outlier
-    among those of its language and source (null counting as a value).
-    Repeated rows stay and count.
+    among those of its language and source (null counting as a value), or of a
+    wider group where these are few.  Repeated rows stay and count.
     """
     counted = text_statistics(docs.select("doc_id", "text", "lang", "source"))
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     rows = materialize(counted.select("*", failed.alias("base_failed"), *features()))
     passed = rows.where(~F.col("base_failed"))
-    groups = estimates(passed)
+    judges = levels(passed)
+    members = with_groups(passed.select("lang", "source", *FEATURES), judges, ("lang", "source"))
+    members = at_level(members, F.explode("serves")).select(*KEYS, *FEATURES)
+    groups = estimates(members)
     for _ in range(STEPS):
-        ranked = distances(passed, groups).drop("n")
+        ranked = distances(members, groups)
         core = materialize(ranked.groupBy(*KEYS).agg(F.percentile_approx("distance", CORE, 1000).alias("edge")))
         groups = estimates(with_groups(ranked, core).where(F.col("distance") <= F.col("edge")))
-    ranked = distances(rows, groups)
-    middle = ranked.where(~F.col("base_failed")).groupBy(*KEYS).agg(F.percentile_approx("distance", 0.5, 1000).alias("middle"))
+    middle = distances(members, groups).groupBy(*KEYS).agg(F.percentile_approx("distance", 0.5, 1000).alias("middle"))
     scale = F.greatest(F.col("middle") / MEDIAN, F.lit(1.0))  # the core alone makes the spread look too small
-    outlier = (F.col("n") >= LEAST_ROWS * CORE) & (F.col("distance") > CUTOFF * scale)
-    judged = with_groups(ranked, materialize(middle))
-    return judged.withColumn("kept", ~F.col("base_failed") & ~F.coalesce(outlier, F.lit(False)))
+    judged = at_level(with_groups(rows, judges, ("lang", "source")), F.col("own"))
+    judged = with_groups(distances(judged, groups), materialize(middle))
+    # Only where no text of a language and source passed the rules is there no distance.
+    outlier = F.coalesce(F.col("distance") > CUTOFF * scale, F.lit(False))
+    return judged.withColumn("kept", ~F.col("base_failed") & ~outlier).drop(*KEYS, "own", "serves")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
