@@ -211,6 +211,18 @@ def test_severity_follows_telling_words(spark, empty):
     assert not any(p >= 0.5 for p in unlearned.exceeds("grumble"))
 
 
+def test_severity_learns_from_rare_toxic_texts(spark):
+    rng = random.Random(12)
+    # Of 9,000 distinct texts 20 are toxic; a third as many rows again are copies of one clean text.
+    texts = [made_up(rng, "aa", 12) + f" t{i}" + (" grumble" * (i < 20)) for i in range(9000)] + ["one copied text"] * 3000
+    docs = spark.createDataFrame([(i, text, "aa", "web", 0, 0, 0) for i, text in enumerate(texts)], SCHEMA)
+    labels = docs.select("doc_id", (F.col("doc_id") < 20).cast("int").alias("toxic"))
+    model = toxicity.fit_labelled(docs, labels)
+    assert "grumble" in model.weights and "copied" not in model.weights
+    found = docs.select("doc_id", toxicity.severity_of(spark, model).alias("f")).where("f.toxic")
+    assert {row.doc_id for row in found.collect()} == set(range(20))
+
+
 def test_language_model_scores(docs, rows, empty):
     texts = {row[0]: [*re.findall(r"[^\x20\x09-\x0D]+", lowered(row[1])), "\n"] for row in rows}
     training = [row for row in rows if zlib.crc32(str(row[0]).encode()) % 7 != 2]

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -18,16 +18,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txflow.llm.text import BATCH_BYTES, documents
+from txflow.session import materialize
 from txflow.sources.tables import read_table
 
 WORD = re.compile(r"[^\W\d_]+")
-#: Labelled documents read to fit the model (the driver holds their distinct words).
-SAMPLE_ROWS = 6_000
-#: A word becomes a feature if enough sampled texts have it (so many, and such a share of all, which the copies of
-#: one text don't reach) and its share of toxic texts is this many deviations off.
+#: Distinct labelled texts read to fit the model (the driver holds their distinct words): at most so many toxic and clean ones.
+SAMPLE_TOXIC, SAMPLE_CLEAN = 2_000, 4_000
+#: A word becomes a feature if so many sampled texts of one label have it, and its share of toxic texts is further off
+#: than chance would bring about for any of the words tried (by the likelihood ratio, which holds for rare words too).
 LEAST_TEXTS = 5
-LEAST_SHARE = 0.005
-LEAST_DEVIATION = 4.0
 
 
 def features_of(words: set[str]) -> set[str]:
@@ -39,12 +38,17 @@ def features_of(words: set[str]) -> set[str]:
 class SeverityModel:
     weights: dict[str, float]
     thresholds: tuple[float, ...]
+    #: How much likelier a clean text was to be sampled than a toxic one.
+    clean_rate: float = 1.0
 
     def exceeds(self, text: str | None) -> list[float]:
         """Probability that the text's grade is above 0, above 1 and so on."""
         found = self.weights.keys() & features_of(set(WORD.findall((text or "").lower())))
         total = sum(self.weights[word] for word in sorted(found))
-        return [float(1 / (1 + np.exp(t - total))) for t in self.thresholds]
+        chances = [float(1 / (1 + np.exp(t - total))) for t in self.thresholds]
+        # From the mix of labels in the sample to that of all texts.
+        every = chances[0] * self.clean_rate + 1 - chances[0]
+        return [p * self.clean_rate / every for p in chances]
 
 
 def telling_features(texts: list[set[str]], toxic: np.ndarray) -> list[str]:
@@ -52,18 +56,22 @@ def telling_features(texts: list[set[str]], toxic: np.ndarray) -> list[str]:
     share = toxic.mean() if len(toxic) else 0.0
     all_texts = Counter(word for words in texts for word in words)
     marked = Counter(word for words, is_toxic in zip(texts, toxic) if is_toxic for word in words)
-    spread = max(share * (1 - share), 1e-9)
-    return sorted(
-        word for word, n in all_texts.items()
-        if n >= max(LEAST_TEXTS, LEAST_SHARE * len(texts)) and abs(marked[word] - n * share) > LEAST_DEVIATION * (n * spread) ** 0.5
-    )
+    tried = {word: n for word, n in all_texts.items() if n >= LEAST_TEXTS}
+    surprise = lambda found, expected: found * np.log(found / expected) if found else 0.0
+
+    def tells(word: str, n: int) -> bool:
+        bad, good = marked[word], n - marked[word]
+        ratio = surprise(bad, n * share) + surprise(good, n * (1 - share))
+        return max(bad, good) >= LEAST_TEXTS and ratio > np.log(len(tried))
+
+    return sorted(word for word, n in tried.items() if tells(word, n))
 
 
 def grades_of(texts: list[set[str]], toxic: np.ndarray, words: list[str]) -> np.ndarray:
     """Severity grades from yes-or-no labels: toxic texts with more than the median number of telling words are grade 2."""
     marked = Counter(word for own, is_toxic in zip(texts, toxic) if is_toxic for word in own)
     clean = Counter(word for own, is_toxic in zip(texts, toxic) if not is_toxic for word in own)
-    telling = {word for word in words if marked[word] > clean[word]}
+    telling = {word for word in words if marked[word] * (~toxic).sum() > clean[word] * toxic.sum()}
     counts = np.array([len(telling & own) for own in texts])
     return np.where(toxic, 1 + (counts > np.median(counts[toxic])) if toxic.any() else 1, 0)
 
@@ -97,25 +105,34 @@ def fit(texts: list[set[str]], grades: np.ndarray, words: list[str], steps: int
 
 
 def fit_labelled(docs: DataFrame, labels: DataFrame) -> SeverityModel:
-    """Fit on a bounded sample of documents with a toxic label; rows without text or label are left out.
+    """Fit on bounded samples of the distinct toxic and clean texts; rows without text or label are left out.
 
-    Which rows are sampled follows from a hash of their ids.  Without labelled
-    rows the model finds nothing toxic.
+    The two are sampled apart, so rare toxic texts are learned from however many
+    clean ones there are.  A text with both labels is toxic.  Which texts are
+    sampled follows from a hash of them.  Without toxic ones the model finds
+    nothing toxic.
     """
     marked = labels.where(F.col("toxic").isNotNull()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    sample = marked.orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_ROWS)
-    rows = docs.where(F.col("text").isNotNull()).join(F.broadcast(sample), "doc_id")
+    hashed = docs.where(F.col("text").isNotNull()).withColumn("digest", F.xxhash64("text"))
+    labelled = hashed.select("doc_id", "digest").join(marked, "doc_id").groupBy("digest")
+    labelled = materialize(labelled.agg((F.max("toxic") > 0).alias("toxic"), F.min("doc_id").alias("doc_id")))
+    sizes = {row.toxic: row["count"] for row in labelled.groupBy("toxic").count().collect()}
+    bad, good = (labelled.where(F.col("toxic") == kind).orderBy("digest") for kind in (True, False))
+    sample = bad.limit(SAMPLE_TOXIC).unionAll(good.limit(SAMPLE_CLEAN))
     distinct = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"), 1))
-    found = rows.select("doc_id", "toxic", distinct.alias("words")).orderBy("doc_id").toLocalIterator()
+    rows = hashed.join(F.broadcast(sample), ["doc_id", "digest"]).select("digest", "toxic", distinct.alias("words"))
+    found = rows.dropDuplicates(["digest"]).orderBy("digest").toLocalIterator()
     texts, toxic, seen = [], [], {}
     for row in found:
         texts.append({seen.setdefault(word, word) for word in features_of(set(row.words))})
-        toxic.append(row.toxic > 0)
+        toxic.append(row.toxic)
     toxic = np.array(toxic, bool)
     if not toxic.any():
         return SeverityModel({}, (np.inf,))
     words = telling_features(texts, toxic)
-    return fit(texts, grades_of(texts, toxic, words), words)
+    rate = lambda kind, most: min(1.0, most / max(sizes.get(kind, 0), 1))
+    clean_rate = rate(False, SAMPLE_CLEAN) / rate(True, SAMPLE_TOXIC)
+    return replace(fit(texts, grades_of(texts, toxic, words), words), clean_rate=clean_rate)
 
 
 def severity_of(spark: SparkSession, model: SeverityModel, text: str = "text") -> Column:
