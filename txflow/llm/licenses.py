@@ -12,6 +12,8 @@ order, the rarest in the corpus first:
 * position: from the first word they share on, both have enough words left.
 
 What passes is counted word by word, so no pair is missed and none is wrong.
+Word order is left aside: two notices close together may contain the words of a
+third, such as another version of one of them.
 Notices are few and go to every task; the corpus is not shuffled.
 """
 
