@@ -38,7 +38,11 @@ PHRASES = {
 NOTICES = [
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
     ("apache-2", "Licensed under the Apache License, Version 2.0; you may not use this file except in compliance with the License"),
-    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
+    (
+        "bsd",
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following"
+        " conditions are met: Redistributions of source code must retain the above copyright notice",
+    ),
     ("gpl-2", "licensed under the GNU General Public License, version 2"),
     ("gpl-3", "licensed under the GNU General Public License, version 3"),
     ("lgpl-2.1", "licensed under the GNU Lesser General Public License, version 2.1"),
