@@ -90,8 +90,11 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW, share
     places = F.broadcast(places) if total <= BROADCAST_PLACES else places
     matches = F.filter("places", lambda p: F.slice("words", p["begin"] + 1, F.size(p["passage"])) == p["passage"])
     spans = F.transform("found", lambda p: F.sequence(p["begin"], p["begin"] + F.size(p["passage"]) - 1))
+    # Where this join shuffles, texts take half the room of their words.
     return (
-        numbered.join(places, "doc_id", "left")
+        docs.select("doc_id", "text")
+        .join(places, "doc_id", "left")
+        .select("doc_id", "places", words_of().alias("words"))
         .select("doc_id", F.size("words").alias("n_words"), F.coalesce(matches, F.array()).alias("found"))
         .select(
             "doc_id",

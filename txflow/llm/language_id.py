@@ -134,7 +134,8 @@ def language_of(spark: SparkSession, samples: dict[str, str], text: str = "text"
         own = identifier(shared.value)
         return pd.DataFrame([own.identify(x) for x in texts], columns=["lang_pred", "score", "has_letters"])
 
-    return predict(text)
+    # Spark then runs it once for a row, however many of its fields a plan filters or selects by.
+    return predict.asNondeterministic()(text)
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

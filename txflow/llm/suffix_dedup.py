@@ -19,7 +19,7 @@ windows have equal anchors at the same place.
 
 from __future__ import annotations
 
-import hashlib
+from itertools import chain
 
 import numpy as np
 import xxhash
@@ -93,7 +93,7 @@ def compare_neighbours(batches):
     Rows of which neither holds are left out.
     """
     before, held = (None, None), None
-    for columns in (*batches, None):
+    for columns in chain(batches, [None]):
         if columns is None:
             if held is None:
                 return
@@ -189,7 +189,8 @@ def by_document(rows: DataFrame, name: str) -> DataFrame:
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
-    """``doc_id, text, known, sorted``: every row with the runs of its windows that occur again, as found in either step."""
+    """Every row with the runs of its windows that occur again, as found in either step (``known`` and ``sorted``)."""
+    whole, docs = docs, docs.select("doc_id", "text")
     schema = "lead bigint, digest bigint, doc_id bigint, mark bigint, first int, last int"
     suffixes = map_batches(docs, anchor_suffixes, schema).repartition("lead").sortWithinPartitions("lead", "digest")
     kinds = "lead bigint, doc_id bigint, mark bigint, first int, last int, known boolean, text boolean"
@@ -214,8 +215,8 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     settled = stored(map_batches(ranges, sort_ranges, "doc_id bigint, mark bigint, first int, last int"), "repeats")
     known, sorted_spans = by_document(found.where("known"), "known"), by_document(settled, "sorted")
     return (
-        docs.join(known, docs["doc_id"].eqNullSafe(known["known_id"]), "left")
-        .join(sorted_spans, docs["doc_id"].eqNullSafe(sorted_spans["sorted_id"]), "left")
+        whole.join(known, whole["doc_id"].eqNullSafe(known["known_id"]), "left")
+        .join(sorted_spans, whole["doc_id"].eqNullSafe(sorted_spans["sorted_id"]), "left")
         .drop("known_id", "sorted_id")
     )
 
@@ -231,16 +232,18 @@ def removed_runs(text: bytes, spans: list[dict]) -> list[tuple[int, int]]:
     return runs
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def remove_repeats(docs: DataFrame, carried: str | None = None) -> DataFrame:
     """``doc_id, n_bytes, n_removed, n_spans, kept`` of every row: its UTF-8 text without passages that occur again.
 
     All copies of a passage go, the first included.  Matches stay within a
     text, overlaps count, and texts are judged as they came.  Texts under 200
     bytes, empty and null ones keep what they have.  Repeated rows are copies
-    of each other.
+    of each other.  A column named by ``carried`` stays beside the result.
     """
+    extra = [carried] if carried else []
 
-    def step(doc_ids, texts, known, found):
+    def step(doc_ids, texts, *others):
+        *beside, known, found = others
         out = {name: [] for name in ("n_bytes", "n_removed", "n_spans", "kept")}
         for text, *spans in zip(as_bytes(texts), known.to_pylist(), found.to_pylist()):
             runs = removed_runs(text, [s for own in spans for s in own or ()])
@@ -249,10 +252,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             out["n_removed"].append(sum(b - a for a, b in runs))
             out["n_spans"].append(len(runs))
             out["kept"].append(b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])))
-        return out | {"doc_id": doc_ids}
+        return out | {"doc_id": doc_ids} | dict(zip(extra, beside))
 
     schema = "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary"
-    return map_batches(repeated_spans(docs.select("doc_id", "text")), step, schema)
+    schema += "".join(f", {name} {docs.schema[name].dataType.simpleString()}" for name in extra)
+    return map_batches(repeated_spans(docs.select("doc_id", "text", *extra)), step, schema)
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
