@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Largest lookup, in rows, that is broadcast to every task (session setting
@@ -25,6 +25,10 @@ DEFAULT_BROADCAST_MAX_ROWS = 500_000
 BROADCAST_SETTING = "txflow.lookup.broadcastMaxRows"
 
 
+# When a version of a lookup row was in force: from the first time on, and before the second.
+VALIDITY = ("valid_from", "valid_to")
+
+
 @dataclass(frozen=True)
 class Lookup:
     """A lookup table's shape: its key column and its attribute columns."""
@@ -46,6 +50,34 @@ def collapse(table: DataFrame, lookup: Lookup) -> DataFrame:
     )
 
 
+def history(snapshots: DataFrame, lookup: Lookup) -> DataFrame:
+    """Versions of each key with the time they were in force, from the lookup as read at several starts (``started_at``).
+
+    A start's rows, collapsed to one per key, hold from that start to the next;
+    the first start's also hold before it, and the last one's have no end.  A key
+    that a start lacks has no version in force until a later start has it again.
+    Versions that stay equal from start to start are one row (``valid_from``,
+    ``valid_to``, NULL for no bound), so the table grows with the changes.
+    """
+    order = Window.orderBy("started_at")  # one row for each start
+    starts = snapshots.select("started_at").distinct().select(
+        "started_at", F.row_number().over(order).alias("_no"), F.lead("started_at").over(order).alias("_next")
+    )
+    version = F.max(F.struct(*lookup.attributes)).alias("_version")
+    read = snapshots.groupBy("started_at", lookup.key).agg(version).join(join_side(starts), "started_at")
+    by_start = Window.partitionBy(lookup.key).orderBy("_no")
+    goes_on = (F.lag("_no").over(by_start) == F.col("_no") - 1) & F.lag("_version").over(by_start).eqNullSafe(F.col("_version"))
+    runs = read.withColumn("_new", F.when(goes_on, 0).otherwise(1)).withColumn("_run", F.sum("_new").over(by_start))
+    first, last = F.min(F.struct("_no", "started_at")), F.max(F.struct("_no", "_next"))
+    found = runs.groupBy(lookup.key, "_run").agg(F.first("_version").alias("_version"), first.alias("_first"), last.alias("_last"))
+    return found.select(
+        lookup.key,
+        *[F.col(f"_version.{a}").alias(a) for a in lookup.attributes],
+        F.when(F.col("_first._no") > 1, F.col("_first.started_at")).alias("valid_from"),
+        F.col("_last._next").alias("valid_to"),
+    )
+
+
 def broadcast_bound(spark, max_broadcast_rows: int | None = None) -> int:
     """The row bound for broadcasting a lookup: the argument, else the session setting, else the default."""
     if max_broadcast_rows is not None:
@@ -81,19 +113,26 @@ def probe(
     key: Column,
     can_match: Column,
     prefix: str,
+    at: Column | None = None,
 ) -> DataFrame:
     """Left-join ``items`` to a collapsed lookup on ``key <=> lookup key`` where ``can_match``.
 
     Adds ``{prefix}_hit`` (never NULL) and the lookup's attributes.  The lookup
-    is collapsed, so the join never multiplies items.
+    is collapsed, so the join never multiplies items.  With ``at``, the side is a
+    lookup history (see :func:`history`), and the version in force at that time
+    is taken; a key's versions never overlap, so this holds there too.
     """
     right = side.select(
         F.col(lookup.key).alias(f"_{prefix}_key"),
         *[F.col(a) for a in lookup.attributes],
         F.lit(True).alias(f"_{prefix}_found"),
+        *([F.col(c).alias(f"_{prefix}_{c}") for c in VALIDITY] if at is not None else []),
     )
     cond = key.eqNullSafe(F.col(f"_{prefix}_key")) & can_match
+    if at is not None:
+        begin, end = (F.col(f"_{prefix}_{c}") for c in VALIDITY)
+        cond = cond & (begin.isNull() | (at >= begin)) & (end.isNull() | (at < end))
     joined = items.join(right, cond, "left")
     return joined.withColumn(f"{prefix}_hit", F.coalesce(F.col(f"_{prefix}_found"), F.lit(False))).drop(
-        f"_{prefix}_key", f"_{prefix}_found"
+        f"_{prefix}_key", f"_{prefix}_found", *[f"_{prefix}_{c}" for c in VALIDITY]
     )

@@ -143,25 +143,32 @@ def outcome_column(threshold: float = DEFAULT_THRESHOLD) -> Column:
     )
 
 
-def enrich(items: DataFrame, users: DataFrame, products: DataFrame) -> DataFrame:
-    """Probe both collapsed lookups for every item (malformed items never match)."""
+def enrich(items: DataFrame, users: DataFrame, products: DataFrame, at: Column | None = None) -> DataFrame:
+    """Probe both collapsed lookups for every item (malformed items never match); with ``at``, lookup histories."""
     fielded = record_fields(items)
-    with_users = probe(fielded, users, USERS, F.col("user_key"), F.col("user_can"), "user")
-    return probe(with_users, products, PRODUCTS, F.col("product_key"), F.col("product_can"), "product")
+    with_users = probe(fielded, users, USERS, F.col("user_key"), F.col("user_can"), "user", at)
+    return probe(with_users, products, PRODUCTS, F.col("product_key"), F.col("product_can"), "product", at)
 
 
-def route(items: DataFrame, users: DataFrame, products: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+def route(
+    items: DataFrame,
+    users: DataFrame,
+    products: DataFrame,
+    threshold: float = DEFAULT_THRESHOLD,
+    at: Column | None = None,
+) -> DataFrame:
     """Enriched items with an ``outcome`` column."""
-    return enrich(items, users, products).withColumn("outcome", outcome_column(threshold))
+    return enrich(items, users, products, at).withColumn("outcome", outcome_column(threshold))
 
 
-def output_rows(routed: DataFrame) -> DataFrame:
+def output_rows(routed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """What both output tables need of each item: ``outcome``, the ``transaction_data`` columns and, of rejected
-    items alone, ``error_message`` and ``original_record``."""
+    items alone, ``error_message`` and ``original_record``; before them the columns to ``keep``."""
     outcome = F.col("outcome")
     amount_rule = outcome.isin(AMOUNT_NOT_NUMERIC, BELOW_THRESHOLD)
     record = F.when(amount_rule, enriched_record_json(F.col("item"))).otherwise(F.col("item_text"))
     return routed.select(
+        *keep,
         "outcome",
         F.col("user_key").alias("user_id"),
         "user_name",

@@ -67,6 +67,16 @@ def read_product_lookup(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, PRODUCT_LOOKUP).select("product_id", "product_name", "product_category")
 
 
+def read_user_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """The user lookup as each start of the enrichment stream read it."""
+    return read_table(spark, folder, "user_lookup_snapshots").select("started_at", "user_id", "user_name", "user_email")
+
+
+def read_product_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """The product lookup as each start of the enrichment stream read it."""
+    return read_table(spark, folder, "product_lookup_snapshots").select("started_at", "product_id", "product_name", "product_category")
+
+
 def read_csv_files(spark: SparkSession, folder: str) -> DataFrame:
     """CSV drops, one row per file; parsing a file is per-row work, so few splits are spread."""
     return spread(read_table(spark, folder, CSV_FILES).select("path", "modified_at", "body"))
