@@ -10,12 +10,14 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from txflow.sources.tables import read_or_empty
 
 LOAD_COLUMN = "load_id"
+#: How the ids of loads begin that stand for several others.
+MERGED = "merged-"
 
 TRANSACTION_SCHEMA = (
     "user_id string, user_name string, user_email string, product_id string, product_name string, "
@@ -58,9 +60,28 @@ def append_errors(df: DataFrame, root: str, load_id: str) -> None:
     write_load(rows, table_dir(root, ERROR_LOGS), load_id)
 
 
+def merges_dir(path: str) -> str:
+    """Beside a table: the records of which merged loads stand for which others."""
+    return f"{path}_merges"
+
+
+def merge_records(spark: SparkSession, path: str) -> list[Row]:
+    """``merged, replaced`` loads of the table at ``path``; a row for each merged load, as in the table's own listing."""
+    return read_or_empty(spark, merges_dir(path), "merged string, replaced string").collect()
+
+
+def live_rows(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The table's rows with their ``load_id``, without replaced loads and merged ones that aren't published (yet)."""
+    rows = read_or_empty(spark, path, f"{schema}, {LOAD_COLUMN} string")
+    records, load = merge_records(spark, path), F.col(LOAD_COLUMN)
+    published, replaced = {r["merged"] for r in records}, {r["replaced"] for r in records}
+    # Conditions on the partition column alone: other loads' files are not opened.
+    rows = rows.where(~load.startswith(MERGED) | load.isin(list(published)))
+    return rows.where(~load.isin(list(replaced))) if replaced else rows
+
+
 def _read(spark: SparkSession, path: str, schema: str, with_load: bool) -> DataFrame:
-    full = f"{schema}, {LOAD_COLUMN} string"
-    df = read_or_empty(spark, path, full)
+    df = live_rows(spark, path, schema)
     return df if with_load else df.drop(LOAD_COLUMN)
 
 
