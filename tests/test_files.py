@@ -107,7 +107,7 @@ def test_schema_conform_people(spark):
     assert got[2].reason == "too many fields"
     assert got[3].reason == "age will not cast"
     assert got[4].reason is None and got[4].name == 'E, "F"'
-    assert got[5].reason == "age is required"
+    assert got[5].reason == "age missing"
     assert got[6].reason == "too many fields"
 
 
@@ -148,5 +148,5 @@ def test_schema_file_drives_conformance(spark, workdir):
     parsed = recs.select("pos", fields(F.col("rec")).alias("v")).withColumn("n", F.size("v"))
     typed, reason = conform(F.col("v"), F.col("n"), schema)
     got = {r.pos: r.reason for r in parsed.select("pos", reason.alias("reason")).collect()}
-    assert got[1] == "city is required"
+    assert got[1] == "city missing"
     assert got[0] is None and got[4] is None

@@ -3,7 +3,7 @@
 A CSV drop arrives as one row per file with its whole text.  Records are
 found with one regular expression (quoted fields may hold commas, doubled
 quotes and line breaks; CR and LF end a record outside them; blank lines
-match nothing), and fields with another.  A quote opens a quoted field only
+match nothing), and fields with another.  Fields may have another delimiter.  A quote opens a quoted field only
 where the field begins; anywhere else it is text, as in ``5" nail``.  A quoted
 field that is never closed reaches to the end of the text.  The patterns use possessive
 quantifiers, so the JVM regex engine never backtracks through a long field.
@@ -11,28 +11,40 @@ quantifiers, so the JVM regex engine never backtracks through a long field.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One field: quoted (with whatever follows the closing quote), plain, or empty.
-_VALUE = r'(?:"[^"]*+(?:""[^"]*+)*+(?:"|\z)[^,\r\n]*+|[^",\r\n][^,\r\n]*+|)'
-# One record: fields with commas between them, on a line that isn't blank.
-RECORD = rf"(?=[^\r\n]){_VALUE}(?:,{_VALUE})*+"
-# One field after its leading comma.
-FIELD = f",({_VALUE})"
+
+def value_pattern(delimiter: str) -> str:
+    """One field: quoted (with whatever follows the closing quote), plain, or empty."""
+    end = rf"{re.escape(delimiter)}\r\n"
+    return rf'(?:"[^"]*+(?:""[^"]*+)*+(?:"|\z)[^{end}]*+|[^"{end}][^{end}]*+|)'
+
 
 # What a quoted field holds, and what follows its closing quote.
 _QUOTED = r'(?s)^"([^"]*+(?:""[^"]*+)*+)"?(.*)$'
 
 
-def records(body: Column) -> Column:
+def records(body: Column, delimiter: str = ",") -> Column:
     """ARRAY<STRING> of the raw records of a CSV text, header first, blank lines skipped."""
-    return F.regexp_extract_all(body, F.lit(RECORD), 0)
+    value = value_pattern(delimiter)
+    # Fields with delimiters between them, on a line that isn't blank.
+    return F.regexp_extract_all(body, F.lit(rf"(?=[^\r\n]){value}(?:{re.escape(delimiter)}{value})*+"), 0)
+
+
+def raw_fields(record: Column, delimiter: str = ",") -> Column:
+    """ARRAY<STRING> of a record's raw fields (quotes still on); a trailing delimiter adds an empty field."""
+    each = f"{re.escape(delimiter)}({value_pattern(delimiter)})"
+    return F.regexp_extract_all(F.concat(F.lit(delimiter), record), F.lit(each), 1)
 
 
-def raw_fields(record: Column) -> Column:
-    """ARRAY<STRING> of a record's raw fields (quotes still on); a trailing comma adds an empty field."""
-    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(FIELD), 1)
+def left_open(line: Column, delimiter: str = ",") -> Column:
+    """Whether a quoted field is still open at the end of a line that begins outside of one."""
+    end = rf"{re.escape(delimiter)}\r"
+    closed = rf'(?:"[^"]*+(?:""[^"]*+)*+"[^{end}]*+|[^"{end}][^{end}]*+|)'
+    return ~line.rlike(rf"\A{closed}(?:[{end}]{closed})*+\z")
 
 
 def unquote(raw: Column) -> Column:

@@ -2,9 +2,9 @@
 
 A schema is a list of ``{"name", "type", "mode"}`` entries (the JSON schema
 file format: types STRING, INTEGER, FLOAT, TIMESTAMP; mode NULLABLE or
-REQUIRED).  Text fields bind by position.  A row is refused for the first
-of: more fields than columns, a field that will not cast, a REQUIRED column
-left NULL.  Casts are guarded by patterns because a bare ``try_cast`` reads
+REQUIRED).  Text fields bind by position.  A row is refused for having more
+fields than columns, else for the first column that is REQUIRED but NULL or
+will not cast.  Casts are guarded by patterns because a bare ``try_cast`` reads
 ``'12d'`` as 12.
 """
 
@@ -13,7 +13,7 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from txflow.functions.records import NUMERIC_TEXT, local_datetime_utc
@@ -32,14 +32,24 @@ class Field:
         return self.mode.upper() == "REQUIRED"
 
 
-def load_schema(path: str) -> list[Field]:
-    """Fields of a JSON schema file: a list of entries, or an object that has it under ``fields``."""
-    with open(path, encoding="utf-8") as f:
-        content = json.load(f)
+def parse_schema(text: str) -> list[Field]:
+    """Fields of a JSON schema: a list of entries, or an object that has it under ``fields``."""
+    content = json.loads(text)
     entries = content["fields"] if isinstance(content, dict) else content
     return [Field(e["name"], e.get("type", "STRING").upper(), e.get("mode", "NULLABLE").upper()) for e in entries]
 
 
+def load_schema(path: str) -> list[Field]:
+    """Fields of a JSON schema file on the local disk."""
+    with open(path, encoding="utf-8") as f:
+        return parse_schema(f.read())
+
+
+def read_schema(spark: SparkSession, path: str) -> list[Field]:
+    """Fields of a JSON schema file on any storage that Spark reads."""
+    return parse_schema(spark.read.text(path, wholetext=True).first()[0])
+
+
 SPARK_TYPES = {"STRING": "string", "INTEGER": "bigint", "FLOAT": "double", "TIMESTAMP": "timestamp"}
 
 
@@ -65,9 +75,7 @@ def conform(values: Column, field_count: Column, schema: list[Field]) -> tuple[l
         text = F.get(values, i)
         value = cast_text(text, field.type)
         typed.append(value.alias(field.name))
-        reason = reason.when(text.isNotNull() & value.isNull(), F.lit(f"{field.name} will not cast"))
-    for field in schema:
         if field.required:
-            reason = reason.when(F.get(values, schema.index(field)).isNull(), F.lit(f"{field.name} is required"))
+            reason = reason.when(text.isNull(), F.lit(f"{field.name} missing"))
+        reason = reason.when(text.isNotNull() & value.isNull(), F.lit(f"{field.name} will not cast"))
     return typed, reason
-
