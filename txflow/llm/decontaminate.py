@@ -94,7 +94,8 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW, share
     return (
         docs.select("doc_id", "text")
         .join(places, "doc_id", "left")
-        .select("doc_id", "places", words_of().alias("words"))
+        # Generated rows keep Spark from splitting a text again wherever its words are used.
+        .select("doc_id", "places", F.explode(F.array(words_of())).alias("words"))
         .select("doc_id", F.size("words").alias("n_words"), F.coalesce(matches, F.array()).alias("found"))
         .select(
             "doc_id",
