@@ -12,6 +12,7 @@ from __future__ import annotations
 import glob
 import os
 import uuid
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -87,6 +88,25 @@ def update_log_writer(out_dir: str):
     return write
 
 
+def start(
+    stream: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str, processing_time: str | None = None
+) -> StreamingQuery:
+    """Start a query that hands changed rows to ``write`` batch by batch.
+
+    With ``processing_time`` (such as ``"1 minute"``) it runs until stopped;
+    without, it processes what is there and ends.  Started again with the same
+    checkpoint, it goes on where it stopped.
+    """
+    trigger = {"processingTime": processing_time} if processing_time else {"availableNow": True}
+    return (
+        stream.writeStream.outputMode("update")
+        .foreachBatch(write)
+        .option("checkpointLocation", checkpoint)
+        .trigger(**trigger)
+        .start()
+    )
+
+
 def read_latest(spark: SparkSession, out_dir: str, keys: list[str], schema: str) -> DataFrame:
     """Per key, the rows of the newest batch that wrote that key."""
     log = read_or_empty(spark, out_dir, f"{schema}, {BATCH_COLUMN} bigint")

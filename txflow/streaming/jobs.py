@@ -1,16 +1,23 @@
 """Streaming reports over the topic.
 
-Each ``start_*`` function starts a query writing to an output folder and
-returns it; each job function of (spark, folder) drains the topic table once
-with a fresh checkpoint and returns the final result read back from the
-output.  Windows and per-key state are Spark's state store; only the
-session job keeps custom state (``applyInPandasWithState``), because a late
-item may bridge two sessions.
+Each ``start_*`` function takes the routed stream (``common.routed_stream``),
+an output folder and a checkpoint folder, and returns the running query.
+Started again with the same folders, after a stop or a failure, it goes on
+with its state and counts nothing twice.  The matching ``read_*`` function
+returns the result so far.  Each job function of (spark, folder) drains the
+topic table once into new folders and returns the final result.
+
+Windows and per-key state are Spark's state store; only the session job keeps
+custom state (``applyInPandasWithState``), because a late item may bridge two
+sessions.  A ``horizon`` such as ``"1 day"`` lets windows go once the newest
+publish time is that far past them; messages arriving later are then ignored.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from datetime import timedelta
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -20,39 +27,39 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from txflow.operators.routing import ACCEPTED, UNKNOWN_PRODUCT, UNKNOWN_USER
 from txflow.session import prepare
-from txflow.sources.tables import TOPIC, read_product_lookup, read_user_lookup, table_path
+from txflow.sources.tables import TOPIC, read_product_lookup, read_table, read_user_lookup, table_path
+from txflow.sources.topic import MESSAGE_SCHEMA
+from txflow.streaming import hourly
 from txflow.streaming.common import (
     drain,
     new_run_dir,
     read_latest,
     routed_stream,
     snapshot_lookups,
+    start,
     topic_stream,
     update_log_writer,
 )
 from txflow.streaming.enrichment import run_enrichment
 
-HOUR = "1 hour"
-CLOSE_AFTER = "2 hours"
 SESSION_GAP_MICROS = 30 * 60 * 1_000_000
 ALERT_MIN_ITEMS = 5
+ERROR_RATES = "window_start timestamp, window_end timestamp, items bigint, rejected bigint"
+ALERTS = "window_start timestamp, key_kind string, key string, items bigint"
+USER_TOTALS = "user_id string, transactions bigint, total_amount double, last_time timestamp"
 
 
-def _start_update(stream: DataFrame, out_dir: str, checkpoint: str) -> StreamingQuery:
-    return (
-        stream.writeStream.outputMode("update")
-        .foreachBatch(update_log_writer(out_dir))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-
-
-def _inputs(spark: SparkSession, folder: str):
-    """Topic path and lookup snapshots of a folder of tables."""
+def _drained(
+    spark: SparkSession, folder: str, name: str, begin: Callable[..., StreamingQuery], max_files_per_trigger: int | None, **options
+) -> str:
+    """Run a report over the whole topic of a folder of tables; returns its output folder."""
     prepare(spark)
     users, products = snapshot_lookups(spark, read_user_lookup(spark, folder), read_product_lookup(spark, folder))
-    return table_path(folder, TOPIC), users, products
+    routed = routed_stream(spark, table_path(folder, TOPIC), users, products, max_files_per_trigger=max_files_per_trigger)
+    run = new_run_dir(spark, name)
+    out = os.path.join(run, "out")
+    drain(begin(routed, out, os.path.join(run, "checkpoint"), **options))
+    return out
 
 
 # ---------------------------------------------------------------- enrichment
@@ -76,126 +83,86 @@ def enrich_topic_stream(spark: SparkSession, folder: str, max_files_per_trigger:
 # ---------------------------------------------------------------- windows
 
 
-def category_revenue_hourly_stream(routed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(counted hourly revenue per category, items dropped as late).
-
-    An item counts in the hour of its transaction_time only if it was
-    published before that hour's end plus two hours; the rule is per item,
-    so the result does not depend on arrival order.
-    """
-    rows = routed.where((F.col("outcome") == ACCEPTED) & F.col("transaction_time").isNotNull())
-    w = F.window("transaction_time", HOUR)
-    rows = rows.withColumn("_w", w)
-    on_time = F.col("publish_time") < F.col("_w.end") + F.expr(f"INTERVAL {CLOSE_AFTER}")
-    counted = rows.where(on_time).groupBy(
-        F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"), "product_category"
-    ).agg(F.count(F.lit(1)).alias("transactions"), F.sum("amount").alias("revenue"))
-    closes = F.col("_w.end") + F.expr(f"INTERVAL {CLOSE_AFTER}")
-    late = rows.where(~on_time).select(
-        "msg_id",
-        "item_index",
-        "product_category",
-        F.col("_w.start").alias("window_start"),
-        F.col("_w.end").alias("window_end"),
-        "publish_time",
-        ((F.unix_micros("publish_time") - F.unix_micros(closes)) / F.lit(1e6)).alias("late_by_seconds"),
+def _hourly(spark: SparkSession, folder: str, max_files_per_trigger: int | None) -> str:
+    """Drain the topic into hourly revenue.  Files read in turn may lie in any order, so hours then stay open to the end."""
+    disorder = timedelta(0)
+    if max_files_per_trigger:
+        times = F.unix_micros("publish_time")
+        span = read_table(spark, folder, TOPIC).agg(F.max(times) - F.min(times)).first()[0]
+        disorder = timedelta(microseconds=span or 0)
+    return _drained(
+        spark, folder, "category-hourly", hourly.start_category_revenue_hourly, max_files_per_trigger, disorder=disorder
     )
-    return counted, late
-
-
-def _category_hourly_run(spark: SparkSession, folder: str, max_files_per_trigger: int | None) -> str:
-    """Drain the hourly category stream; counted windows go to ``out``, late items to ``late``."""
-    topic, users, products = _inputs(spark, folder)
-    run = new_run_dir(spark, "category-hourly")
-    counted, late = category_revenue_hourly_stream(
-        routed_stream(spark, topic, users, products, max_files_per_trigger=max_files_per_trigger)
-    )
-    drain(_start_update(counted, os.path.join(run, "out"), os.path.join(run, "ckpt")))
-    late_q = (
-        late.writeStream.format("parquet")
-        .option("path", os.path.join(run, "late"))
-        .option("checkpointLocation", os.path.join(run, "ckpt-late"))
-        .trigger(availableNow=True)
-        .start()
-    )
-    drain(late_q)
-    return run
 
 
 def stream_category_revenue_hourly(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Hourly revenue per category by transaction time; items published after the hour's end + 2 hours are late."""
-    run = _category_hourly_run(spark, folder, max_files_per_trigger)
-    return read_latest(
-        spark,
-        os.path.join(run, "out"),
-        ["window_start", "product_category"],
-        "window_start timestamp, window_end timestamp, product_category string, transactions bigint, revenue double",
-    )
-
-
-LATE_SCHEMA = (
-    "msg_id bigint, item_index int, product_category string, window_start timestamp, window_end timestamp, "
-    "publish_time timestamp, late_by_seconds double"
-)
+    """Hourly revenue per category by transaction time: hours that closed, and what the last open ones hold."""
+    out = _hourly(spark, folder, max_files_per_trigger)
+    return hourly.closed_hours(spark, out).drop("batch").unionByName(hourly.open_hours(spark, out))
 
 
 def stream_late_items(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The accepted items the hourly category stream dropped as late, with how long after closing they came."""
-    run = _category_hourly_run(spark, folder, max_files_per_trigger)
-    return spark.read.schema(LATE_SCHEMA).parquet(os.path.join(run, "late"))
+    return hourly.late_items(spark, _hourly(spark, folder, max_files_per_trigger))
+
+
+def start_error_rate_sliding(
+    routed: DataFrame, out_dir: str, checkpoint: str, horizon: str | None = None, processing_time: str | None = None
+) -> StreamingQuery:
+    """Count items and rejected items over one-hour publish-time windows sliding every 15 minutes."""
+    rows = routed.withWatermark("publish_time", horizon) if horizon else routed
+    rates = (
+        rows.groupBy(F.window("publish_time", "60 minutes", "15 minutes").alias("_w"))
+        .agg(F.count(F.lit(1)).alias("items"), F.count(F.when(F.col("outcome") != ACCEPTED, 1)).alias("rejected"))
+        .select(F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"), "items", "rejected")
+    )
+    return start(rates, update_log_writer(out_dir), checkpoint, processing_time)
+
+
+def read_error_rates(spark: SparkSession, out_dir: str) -> DataFrame:
+    latest = read_latest(spark, out_dir, ["window_start"], ERROR_RATES)
+    return latest.withColumn("reject_rate", F.col("rejected") / F.col("items"))
 
 
 def stream_error_rate_sliding(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming rejection rate over one-hour publish-time windows sliding every 15 minutes."""
-    topic, users, products = _inputs(spark, folder)
-    run = new_run_dir(spark, "error-rate")
-    routed = routed_stream(spark, topic, users, products, max_files_per_trigger=max_files_per_trigger)
-    w = F.window("publish_time", "60 minutes", "15 minutes")
-    rates = routed.groupBy(w.alias("_w")).agg(
-        F.count(F.lit(1)).alias("items"), F.count(F.when(F.col("outcome") != ACCEPTED, 1)).alias("rejected")
-    ).select(F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"), "items", "rejected")
-    drain(_start_update(rates, os.path.join(run, "out"), os.path.join(run, "ckpt")))
-    latest = read_latest(
-        spark, os.path.join(run, "out"), ["window_start"], "window_start timestamp, window_end timestamp, items bigint, rejected bigint"
-    )
-    return latest.withColumn("reject_rate", F.col("rejected") / F.col("items"))
+    return read_error_rates(spark, _drained(spark, folder, "error-rate", start_error_rate_sliding, max_files_per_trigger))
 
 
-def stream_unknown_key_alerts(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming alerts: unknown user or product ids seen at least five times in an hour of publish time."""
-    topic, users, products = _inputs(spark, folder)
-    run = new_run_dir(spark, "unknown-alerts")
-    routed = routed_stream(spark, topic, users, products, max_files_per_trigger=max_files_per_trigger)
-    keyed = routed.where(F.col("outcome").isin(UNKNOWN_USER, UNKNOWN_PRODUCT)).select(
+def start_unknown_key_alerts(
+    routed: DataFrame, out_dir: str, checkpoint: str, horizon: str | None = None, processing_time: str | None = None
+) -> StreamingQuery:
+    """Write an alert when an unknown id reaches five items in an hour, and its new count whenever it grows."""
+    rows = routed.withWatermark("publish_time", horizon) if horizon else routed
+    user = F.col("outcome") == UNKNOWN_USER
+    keyed = rows.where(F.col("outcome").isin(UNKNOWN_USER, UNKNOWN_PRODUCT)).select(
         "publish_time",
-        F.when(F.col("outcome") == UNKNOWN_USER, F.lit("user")).otherwise(F.lit("product")).alias("key_kind"),
-        F.coalesce(
-            F.when(F.col("outcome") == UNKNOWN_USER, F.col("user_text")).otherwise(F.col("product_text")), F.lit("None")
-        ).alias("key"),
+        F.when(user, F.lit("user")).otherwise(F.lit("product")).alias("key_kind"),
+        F.coalesce(F.when(user, F.col("user_text")).otherwise(F.col("product_text")), F.lit("None")).alias("key"),
     )
     counts = (
-        keyed.groupBy(F.window("publish_time", HOUR).alias("_w"), "key_kind", "key")
+        keyed.groupBy(F.window("publish_time", "1 hour").alias("_w"), "key_kind", "key")
         .agg(F.count(F.lit(1)).alias("items"))
         .where(F.col("items") >= ALERT_MIN_ITEMS)
         .select(F.col("_w.start").alias("window_start"), "key_kind", "key", "items")
     )
-    drain(_start_update(counts, os.path.join(run, "out"), os.path.join(run, "ckpt")))
-    return read_latest(
-        spark,
-        os.path.join(run, "out"),
-        ["window_start", "key_kind", "key"],
-        "window_start timestamp, key_kind string, key string, items bigint",
-    )
+    return start(counts, update_log_writer(out_dir), checkpoint, processing_time)
+
+
+def read_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
+    return read_latest(spark, out_dir, ["window_start", "key_kind", "key"], ALERTS)
+
+
+def stream_unknown_key_alerts(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Streaming alerts: unknown user or product ids seen at least five times in an hour of publish time."""
+    return read_alerts(spark, _drained(spark, folder, "unknown-alerts", start_unknown_key_alerts, max_files_per_trigger))
 
 
 # ---------------------------------------------------------------- per-key state
 
 
-def stream_running_user_totals(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming per-user count, spend and latest time of accepted transactions, kept as state."""
-    topic, users, products = _inputs(spark, folder)
-    run = new_run_dir(spark, "user-totals")
-    routed = routed_stream(spark, topic, users, products, max_files_per_trigger=max_files_per_trigger)
+def start_user_totals(routed: DataFrame, out_dir: str, checkpoint: str, processing_time: str | None = None) -> StreamingQuery:
+    """Keep each user's count, spend and latest time of accepted transactions."""
     totals = (
         routed.where(F.col("outcome") == ACCEPTED)
         .groupBy(F.col("user_key").alias("user_id"))
@@ -205,19 +172,22 @@ def stream_running_user_totals(spark: SparkSession, folder: str, max_files_per_t
             F.max("transaction_time").alias("last_time"),
         )
     )
-    drain(_start_update(totals, os.path.join(run, "out"), os.path.join(run, "ckpt")))
-    return read_latest(
-        spark,
-        os.path.join(run, "out"),
-        ["user_id"],
-        "user_id string, transactions bigint, total_amount double, last_time timestamp",
-    )
+    return start(totals, update_log_writer(out_dir), checkpoint, processing_time)
 
 
-def stream_dedup_messages(
-    spark: SparkSession, folder: str, horizon: str | None = None, max_files_per_trigger: int | None = None
-) -> DataFrame:
-    """Pass each message id once, also across restarts (the ids live in the checkpoint's state store).
+def read_user_totals(spark: SparkSession, out_dir: str) -> DataFrame:
+    return read_latest(spark, out_dir, ["user_id"], USER_TOTALS)
+
+
+def stream_running_user_totals(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Streaming per-user count, spend and latest time of accepted transactions, kept as state."""
+    return read_user_totals(spark, _drained(spark, folder, "user-totals", start_user_totals, max_files_per_trigger))
+
+
+def start_dedup_messages(
+    messages: DataFrame, out_dir: str, checkpoint: str, horizon: str | None = None, processing_time: str | None = None
+) -> StreamingQuery:
+    """Pass each message id of a topic stream once, into the topic at ``out_dir``, also across restarts.
 
     By default every id ever seen is kept, which is exact for a topic read in
     any order; the state is spread over the shuffle partitions by id.  With
@@ -225,23 +195,30 @@ def stream_dedup_messages(
     newest publish time, which bounds the state but drops rows arriving
     later than that - only for topics delivered roughly in publish order.
     """
-    prepare(spark)
-    run = new_run_dir(spark, "dedup")
-    messages = topic_stream(spark, table_path(folder, TOPIC), max_files_per_trigger)
     if horizon:
         passed = messages.withWatermark("publish_time", horizon).dropDuplicatesWithinWatermark(["msg_id"])
     else:
         passed = messages.dropDuplicates(["msg_id"])
-    out = os.path.join(run, "topic")
-    q = (
+    trigger = {"processingTime": processing_time} if processing_time else {"availableNow": True}
+    return (
         passed.writeStream.format("parquet")
-        .option("path", out)
-        .option("checkpointLocation", os.path.join(run, "ckpt"))
-        .trigger(availableNow=True)
+        .option("path", out_dir)
+        .option("checkpointLocation", checkpoint)
+        .trigger(**trigger)
         .start()
     )
-    drain(q)
-    return spark.read.schema("msg_id bigint, publish_time timestamp, value binary").parquet(out)
+
+
+def stream_dedup_messages(
+    spark: SparkSession, folder: str, horizon: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """The topic with each message id once; see :func:`start_dedup_messages`."""
+    prepare(spark)
+    run = new_run_dir(spark, "dedup")
+    out = os.path.join(run, "topic")
+    messages = topic_stream(spark, table_path(folder, TOPIC), max_files_per_trigger)
+    drain(start_dedup_messages(messages, out, os.path.join(run, "checkpoint"), horizon))
+    return spark.read.schema(MESSAGE_SCHEMA).parquet(out)
 
 
 SESSION_STATE = "starts array<bigint>, ends array<bigint>, counts array<bigint>, amounts array<double>"
@@ -274,16 +251,25 @@ def merge_intervals(starts, ends, counts, amounts, gap_micros: int = SESSION_GAP
     )
 
 
+def _batch_intervals(batches):
+    """Merge transactions of one user that lie close together within each Arrow batch, before the shuffle."""
+    for frame in batches:
+        frame = frame.sort_values(["user_id", "start"], ignore_index=True)
+        opens = (frame["user_id"] != frame["user_id"].shift()) | (frame["start"].diff() > SESSION_GAP_MICROS)
+        yield frame.groupby(opens.cumsum()).agg(
+            {"user_id": "first", "start": "min", "end": "max", "transactions": "sum", "amount": "sum"}
+        )
+
+
 def _merge_sessions(key, batches, state: GroupState):
-    """Merge a user's new transactions into their stored sessions and emit all of them."""
+    """Merge a user's new intervals into their stored sessions and emit all of them."""
     import numpy as np
 
     (user_id,) = key
     new = [b for b in batches if len(b)]
-    frame = pd.concat(new) if new else pd.DataFrame({"t": [], "amount": []})
-    times = frame["t"].to_numpy(np.int64)
-    starts, ends = times, times.copy()
-    counts, amounts = np.ones(len(times), dtype=np.int64), frame["amount"].to_numpy(np.float64)
+    frame = pd.concat(new) if new else pd.DataFrame({"start": [], "end": [], "transactions": [], "amount": []})
+    starts, ends, counts = (frame[name].to_numpy(np.int64) for name in ("start", "end", "transactions"))
+    amounts = frame["amount"].to_numpy(np.float64)
     if state.exists:
         old_s, old_e, old_c, old_a = state.get
         starts = np.concatenate([np.asarray(old_s, dtype=np.int64), starts])
@@ -303,19 +289,26 @@ def _merge_sessions(key, batches, state: GroupState):
     )
 
 
-def stream_user_sessions(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming 30-minute-gap sessions per user; late items may extend or join sessions."""
-    topic, users, products = _inputs(spark, folder)
-    run = new_run_dir(spark, "sessions")
-    routed = routed_stream(spark, topic, users, products, max_files_per_trigger=max_files_per_trigger)
+def start_user_sessions(routed: DataFrame, out_dir: str, checkpoint: str, processing_time: str | None = None) -> StreamingQuery:
+    """Keep each user's sessions, split by gaps over 30 minutes; late items may extend or join sessions."""
+    time = F.unix_micros("transaction_time")
     rows = routed.where((F.col("outcome") == ACCEPTED) & F.col("transaction_time").isNotNull()).select(
-        F.col("user_key").alias("user_id"), F.unix_micros("transaction_time").alias("t"), "amount"
+        F.col("user_key").alias("user_id"), time.alias("start"), time.alias("end"), F.lit(1).cast("bigint").alias("transactions"), "amount"
     )
-    sessions = rows.groupBy("user_id").applyInPandasWithState(
+    intervals = rows.mapInPandas(_batch_intervals, "user_id string, start bigint, end bigint, transactions bigint, amount double")
+    sessions = intervals.groupBy("user_id").applyInPandasWithState(
         _merge_sessions, SESSION_OUT, SESSION_STATE, "update", GroupStateTimeout.NoTimeout
     )
-    drain(_start_update(sessions, os.path.join(run, "out"), os.path.join(run, "ckpt")))
-    latest = read_latest(spark, os.path.join(run, "out"), ["user_id"], SESSION_OUT)
+    return start(sessions, update_log_writer(out_dir), checkpoint, processing_time)
+
+
+def read_user_sessions(spark: SparkSession, out_dir: str) -> DataFrame:
+    latest = read_latest(spark, out_dir, ["user_id"], SESSION_OUT)
     return latest.withColumn(
         "session_no", F.row_number().over(Window.partitionBy("user_id").orderBy("session_start")).cast("int")
     ).select("user_id", "session_no", "session_start", "session_end", "transactions", "amount")
+
+
+def stream_user_sessions(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Streaming 30-minute-gap sessions per user; late items may extend or join sessions."""
+    return read_user_sessions(spark, _drained(spark, folder, "sessions", start_user_sessions, max_files_per_trigger))
