@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txflow.functions.records import utc_date
+from txflow.operators.baskets import bought_together
 from txflow.operators.quantiles import nearest_rank, value_counts
 from txflow.operators.ranking import global_row_number
 from txflow.operators.routing import (
@@ -334,3 +335,8 @@ def new_users_daily(spark: SparkSession, folder: str) -> DataFrame:
         .agg(F.min("transaction_time").alias("first"))
     )
     return firsts.groupBy(utc_date(F.col("first")).alias("day")).agg(F.count(F.lit(1)).alias("new_users"))
+
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """For each product, the five others with the greatest share of common buyers, for cross-selling."""
+    return bought_together(accepted(spark, folder))

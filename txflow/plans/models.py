@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txflow.plans.analytics import accepted
-from txflow.session import checkpoint_dir, prepare
-from txflow.sources.tables import read_product_lookup
+from txflow.plans.enrichment import product_lookup_collapse
+from txflow.session import checkpoint_dir
 
 SEGMENTS = 4
 SEED = 7
@@ -84,9 +84,8 @@ def category_model(training: DataFrame):
 
 
 def product_category_inference(spark: SparkSession, folder: str) -> DataFrame:
-    """Predicted categories for products whose category is missing, from their names."""
-    prepare(spark)
-    products = read_product_lookup(spark, folder)
+    """Predicted categories for products that enrichment leaves without one, from their names."""
+    products = product_lookup_collapse(spark, folder)
     indexer, model = category_model(canonical_categories(products))
     missing = products.where(F.col("product_category").isNull() & F.col("product_name").isNotNull())
     scored = model.transform(missing)
