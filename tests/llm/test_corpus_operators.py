@@ -134,8 +134,16 @@ def test_repeated_passages(docs, rows, empty):
             gone[i : i + 200] |= seen[text[i : i + 200]] > 1
         runs = int((np.diff(np.append([0], gone.astype(int))) == 1).sum())
         want.append((doc_id, len(text), int(gone.sum()), runs, bytes(np.frombuffer(text, "u1")[~gone])))
-    found = [(*row[:4], bytes(row.kept)) for row in suffix_dedup.remove_repeats(docs).collect()]
-    assert Counter(found) == Counter(want)
+    # Boundaries between ranges fall among equal suffixes only if small ranges aren't merged.
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = docs.sparkSession.conf.get(merging)
+    try:
+        for merged, alike in (("true", suffix_dedup.ALIKE), ("false", suffix_dedup.ALIKE), ("false", 1)):
+            docs.sparkSession.conf.set(merging, merged)
+            found = [(*row[:4], bytes(row.kept)) for row in suffix_dedup.remove_repeats(docs, alike=alike).collect()]
+            assert Counter(found) == Counter(want)
+    finally:
+        docs.sparkSession.conf.set(merging, before)
     assert suffix_dedup.remove_repeats(empty).count() == 0
 
 

@@ -7,14 +7,17 @@ chosen by its content alone (the smallest hash of 16 bytes in it), so equal
 windows have equal anchors at the same place.
 
 1. The suffixes at anchors, each standing for the windows that chose it, are
-   partitioned and sorted by their leading bytes and a digest of those windows'
-   text.  Comparing neighbours tells which windows all occur again, and which
-   may, because another suffix begins alike.  Most are settled here.
-2. Only for the latter, text is fetched.  Sampled splitters divide it into
+   divided into ranges by sampled splitters and sorted by their leading bytes
+   and a digest of those windows' text.  Comparing neighbours tells which
+   windows all occur again, and which may, because another suffix begins alike.
+   Splitters fall anywhere, also among equal suffixes, so no passage makes a
+   range large; what stands next to a boundary counts as open.
+2. Only for open suffixes, text is fetched.  Sampled splitters divide it into
    ranges by leading bytes, and each range sorts the suffixes at every window
    by multikey quicksort: by one word after another, and only where all words
-   before are equal.  A splitter never divides equal leading bytes, so no match
-   crosses the boundary between two ranges.
+   before are equal.  Here a splitter never divides equal leading bytes.
+3. Where too many open suffixes begin alike to be sorted in one place (a line
+   found in very many surroundings), Spark counts the digests of their windows.
 """
 
 from __future__ import annotations
@@ -23,7 +26,7 @@ from itertools import chain
 
 import numpy as np
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txflow.llm.text import as_bytes, documents, map_batches, stored
@@ -33,8 +36,10 @@ LENGTH = 200
 LEAD = 16
 #: Bits that hold a position; the hash has the rest.
 PLACE = 30
-#: Text sorted together, unless suffixes that begin alike take more.
+#: Text sorted together; suffixes that begin alike may add to it.
 CHUNK_BYTES = 8 << 20
+#: So many open suffixes that begin alike are sorted in one place; of more, the windows are counted.
+ALIKE = 20_000
 SPAN = "array<struct<mark:bigint,first:int,last:int>>"
 
 
@@ -90,7 +95,8 @@ def anchor_suffixes(doc_ids, texts) -> dict:
 def compare_neighbours(batches):
     """Of suffixes sorted by lead and digest: ``known`` if all their windows occur again, ``text`` if they must be compared.
 
-    Rows of which neither holds are left out.
+    Rows of which neither holds are left out.  What comes before the first row
+    and after the last may lie in other ranges, so both need their text.
     """
     before, held = (None, None), None
     for columns in chain(batches, [None]):
@@ -103,9 +109,9 @@ def compare_neighbours(batches):
             now = now if held is None else [np.concatenate(pair) for pair in zip(held, now)]
         lead, digest = now[:2]
         alike, equal = lead[1:] == lead[:-1], (lead[1:] == lead[:-1]) & (digest[1:] == digest[:-1])
-        alike_before = np.append([lead[0] == before[0]], alike)
+        alike_before = np.append([before[0] is None or lead[0] == before[0]], alike)
         equal_before = np.append([(lead[0], digest[0]) == before], equal)
-        alike_after, equal_after = np.append(alike, [False]), np.append(equal, [False])
+        alike_after, equal_after = np.append(alike, [columns is None]), np.append(equal, [False])
         known = equal_before | equal_after
         # One or two of equal suffixes stand for all of them where others begin alike.
         text = alike_before & ~equal_before | alike_after & ~equal_after
@@ -188,31 +194,54 @@ def by_document(rows: DataFrame, name: str) -> DataFrame:
     return rows.groupBy(F.col("doc_id").alias(f"{name}_id")).agg(spans.alias(name))
 
 
-def repeated_spans(docs: DataFrame) -> DataFrame:
-    """Every row with the runs of its windows that occur again, as found in either step (``known`` and ``sorted``)."""
+def counted_windows(crowded: DataFrame) -> DataFrame:
+    """Runs of windows whose digest occurs again under the same leading bytes."""
+    windows = crowded.select("lead", "doc_id", "mark", "first", F.posexplode("windows").alias("place", "digest"))
+    again = windows.groupBy("lead", "digest").count().where("count > 1")
+    own = ("doc_id", "mark", "first")
+    run = F.col("place") - F.dense_rank().over(Window.partitionBy(*own).orderBy("place"))
+    runs = windows.join(again, ["lead", "digest"], "left_semi").withColumn("run", run).groupBy(*own, "run")
+    runs = runs.agg(F.min("place").alias("begin"), F.max("place").alias("end"))
+    return runs.select("doc_id", "mark", (F.col("first") + F.col("begin")).alias("first"), (F.col("first") + F.col("end") + 1).alias("last"))
+
+
+def repeated_spans(docs: DataFrame, alike: int = ALIKE) -> DataFrame:
+    """Every row with the runs of its windows that occur again, as found at first and later (``known`` and ``sorted``)."""
     whole, docs = docs, docs.select("doc_id", "text")
     schema = "lead bigint, digest bigint, doc_id bigint, mark bigint, first int, last int"
-    suffixes = map_batches(docs, anchor_suffixes, schema).repartition("lead").sortWithinPartitions("lead", "digest")
+    suffixes = stored(map_batches(docs, anchor_suffixes, schema), "suffixes")
+    suffixes = suffixes.repartitionByRange("lead", "digest", "doc_id", "first").sortWithinPartitions("lead", "digest")
     kinds = "lead bigint, doc_id bigint, mark bigint, first int, last int, known boolean, text boolean"
-    found = stored(map_batches(suffixes, compare_neighbours, kinds), "suffixes")
+    found = stored(map_batches(suffixes, compare_neighbours, kinds), "compared")
 
-    open_spans = F.collect_list(F.struct("lead", "mark", "first", "last")).alias("spans")
-    unsettled = found.where("text").groupBy(F.col("doc_id").alias("_id")).agg(open_spans)
+    unsettled = found.where("text")
+    crowds = unsettled.groupBy("lead").count().where(F.col("count") > alike).select("lead", F.lit(True).alias("crowded"))
+    spans = F.collect_list(F.struct("lead", "mark", "first", "last", "crowded")).alias("spans")
+    unsettled = unsettled.join(crowds, "lead", "left").groupBy(F.col("doc_id").alias("_id")).agg(spans)
 
     def cut(doc_ids, texts, spans):
-        rows = [
-            (s["lead"], doc_id, s["mark"], s["first"], s["last"], text[s["first"] : s["last"] + LENGTH - 1])
-            for doc_id, text, own in zip(doc_ids.to_pylist(), as_bytes(texts), spans.to_pylist())
-            for mark in [mark_of(text)]
-            for s in own
-            if s["mark"] == mark
-        ]
-        return dict(zip(("lead", "doc_id", "mark", "first", "last", "piece"), zip(*rows) if rows else [[]] * 6))
+        out = {name: [] for name in ("lead", "doc_id", "mark", "first", "last", "piece", "windows")}
+        for doc_id, text, own in zip(doc_ids.to_pylist(), as_bytes(texts), spans.to_pylist()):
+            mark = mark_of(text)
+            for s in own:
+                if s["mark"] != mark:
+                    continue
+                first, last, piece, windows = s["first"], s["last"], None, None
+                if s["crowded"]:
+                    digests = [xxhash.xxh3_64_intdigest(text[i : i + LENGTH]) for i in range(first, last)]
+                    windows = np.array(digests, "u8").view("i8")
+                else:
+                    piece = text[first : last + LENGTH - 1]
+                for name, value in zip(out, (s["lead"], doc_id, mark, first, last, piece, windows)):
+                    out[name].append(value)
+        return out
 
     texts = docs.join(unsettled, docs["doc_id"].eqNullSafe(unsettled["_id"])).select("doc_id", "text", "spans")
-    pieces = stored(map_batches(texts, cut, "lead bigint, doc_id bigint, mark bigint, first int, last int, piece binary"), "pieces")
-    ranges = pieces.repartitionByRange("lead").sortWithinPartitions("lead")
-    settled = stored(map_batches(ranges, sort_ranges, "doc_id bigint, mark bigint, first int, last int"), "repeats")
+    schema = "lead bigint, doc_id bigint, mark bigint, first int, last int, piece binary, windows array<bigint>"
+    pieces = stored(map_batches(texts, cut, schema), "pieces")
+    ranges = pieces.where("piece is not null").drop("windows").repartitionByRange("lead").sortWithinPartitions("lead")
+    settled = map_batches(ranges, sort_ranges, "doc_id bigint, mark bigint, first int, last int")
+    settled = stored(settled.unionByName(counted_windows(pieces.where("windows is not null"))), "repeats")
     known, sorted_spans = by_document(found.where("known"), "known"), by_document(settled, "sorted")
     return (
         whole.join(known, whole["doc_id"].eqNullSafe(known["known_id"]), "left")
@@ -232,13 +261,14 @@ def removed_runs(text: bytes, spans: list[dict]) -> list[tuple[int, int]]:
     return runs
 
 
-def remove_repeats(docs: DataFrame, carried: str | None = None) -> DataFrame:
+def remove_repeats(docs: DataFrame, carried: str | None = None, alike: int = ALIKE) -> DataFrame:
     """``doc_id, n_bytes, n_removed, n_spans, kept`` of every row: its UTF-8 text without passages that occur again.
 
     All copies of a passage go, the first included.  Matches stay within a
     text, overlaps count, and texts are judged as they came.  Texts under 200
     bytes, empty and null ones keep what they have.  Repeated rows are copies
-    of each other.  A column named by ``carried`` stays beside the result.
+    of each other.  A column named by ``carried`` stays beside the result.  More
+    than ``alike`` open suffixes that begin alike are counted instead of sorted.
     """
     extra = [carried] if carried else []
 
@@ -256,7 +286,7 @@ def remove_repeats(docs: DataFrame, carried: str | None = None) -> DataFrame:
 
     schema = "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary"
     schema += "".join(f", {name} {docs.schema[name].dataType.simpleString()}" for name in extra)
-    return map_batches(repeated_spans(docs.select("doc_id", "text", *extra)), step, schema)
+    return map_batches(repeated_spans(docs.select("doc_id", "text", *extra), alike), step, schema)
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
