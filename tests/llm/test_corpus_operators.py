@@ -9,6 +9,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 import xxhash
@@ -97,6 +98,34 @@ def test_values_shared_by_neighbourhoods_link_exactly_close_fingerprints():
     assert {0, 15} in by_value.values() and not any(31 << 8 in found and len(found) > 1 for found in by_value.values())
 
 
+def test_crowded_keys_link_like_small_groups(monkeypatch):
+    rng = np.random.default_rng(5)
+    centres = rng.integers(0, 2**63, 12, dtype="u8")
+    prints = np.unique([c ^ np.uint64(sum(1 << int(b) for b in rng.choice(64, 3, False))) for c in centres for _ in range(9)])
+
+    def groups():
+        batches = [(pa.array([7] * len(part)), pa.array(part.view("i8"))) for part in np.array_split(prints, 4)]
+        above, members = {}, {}
+
+        def root(x):
+            while x in above:
+                x = above[x]
+            return x
+
+        for found in simhash.links_by_key(4)(batches):
+            for a, b in zip(found["a"].view("u8").tolist(), found["b"].view("u8").tolist()):
+                if (a := root(a)) != (b := root(b)):
+                    above[b] = a
+        for x in prints.tolist():
+            members.setdefault(root(x), set()).add(x)
+        return {frozenset(own) for own in members.values()}
+
+    small = groups()
+    monkeypatch.setattr(simhash, "GROUP", 20)
+    monkeypatch.setattr(simhash, "PART", 8)
+    assert groups() == small and 1 < len(small) < len(prints)
+
+
 def test_token_store_round_trip(spark, docs, rows, empty, tmp_path):
     tokenizer = tokenizer_file("byte_bpe_50k.json")
     library, path = Tokenizer.from_str(tokenizer.decode()), str(tmp_path / "store")
@@ -107,6 +136,9 @@ def test_token_store_round_trip(spark, docs, rows, empty, tmp_path):
         want.append((doc_id, start, len(ids), struct.pack(f"<{len(ids)}I", *ids)))
         start += len(ids)
     assert [(*row[:3], bytes(row.ids)) for row in token_store.read_store(spark, path).orderBy("start").collect()] == want
+    spark.conf.set("spark.sql.maxMetadataStringLength", 1000)
+    plan = token_store.read_store(spark, path, [5])._jdf.queryExecution().executedPlan().toString()
+    assert "LessThanOrEqual(first_id,5)" in plan and "GreaterThanOrEqual(last_id,5)" in plan
     some = {row.doc_id: bytes(row.ids) for row in token_store.read_store(spark, path, [5, 9, 10**9]).collect()}
     assert some == {row[0]: row[3] for row in want if row[0] in (5, 9)}
     token_store.write_store(empty, tokenizer, 2, path + "-empty")
@@ -147,6 +179,24 @@ def test_repeated_passages(docs, rows, empty):
     assert suffix_dedup.remove_repeats(empty).count() == 0
 
 
+def test_phrases_are_greedy_longest_matches():
+    rng = random.Random(3)
+    for _ in range(200):
+        sample, word = ("".join(rng.choices("abc", k=k)) for k in (rng.randint(1, 30), rng.randint(0, 12)))
+        word, want, i = word + rng.choice(["", "d", "da"]), 0, 0
+        while i < len(word):
+            i += max((n for n in range(1, len(word) - i + 1) if word[i : i + n] in sample), default=1)
+            want += 1
+        assert language_id.phrases(word, language_id.suffix_automaton(sample)) == want
+
+
+def test_language_samples_read_whole_texts_and_keep_widespread_words(spark):
+    texts = [(1, "common " + "x1 " * 2000 + "Tail-end", "aa"), (2, "common rare", "aa"), (3, "common", None), (4, None, "bb")]
+    docs = spark.createDataFrame(texts, "doc_id bigint, text string, lang string")
+    assert set(language_id.language_samples(docs)["aa"].split()) == {"common", "x", "tailend", "rare"}
+    assert language_id.language_samples(docs, 6) == {"aa": "common"}
+
+
 def test_language_identification(spark, docs, empty):
     samples = language_id.language_samples(docs.where("doc_id % 4 != 2"))
     found = docs.select("text", "lang", language_id.language_of(spark, samples).alias("found")).collect()

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from txflow.llm.text import BATCH_BYTES, Memo, documents
 
 UNDETERMINED = "und"
-#: Bounds of the labelled sample: documents read for each language, and letters kept of their distinct words.
+#: Bounds of the labelled sample: documents read (whole) for each language, and letters kept of their distinct words.
 SAMPLE_DOCUMENTS = 300
 SAMPLE_LETTERS = 40_000
 #: Phrase counts of all languages are summed in one integer, each in a field of so many bits.
@@ -102,21 +102,29 @@ def identifier(samples: tuple[tuple[str, str], ...]) -> Identifier:
     return Identifier(dict(samples))
 
 
-def language_samples(docs: DataFrame) -> dict[str, str]:
+def language_samples(docs: DataFrame, letters_kept: int = SAMPLE_LETTERS) -> dict[str, str]:
     """A bounded sample of each language's labelled text: distinct words, lower-cased, letters only.
 
-    Rows without text or ``lang`` are left out.  Which documents are read
-    follows from a hash of their ids, so it is the same in every run.
+    The sampled documents are read whole.  Of their words, those found in most
+    of them come first, until ``letters_kept`` is reached.  Rows without text or
+    ``lang`` are left out.  Documents, and words found equally often, are chosen
+    by a hash, so the sample is the same in every run.
     """
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = labelled.select("doc_id", "lang").withColumn("_rank", F.row_number().over(order))
     ids = [row.doc_id for row in chosen.where(F.col("_rank") <= SAMPLE_DOCUMENTS).select("doc_id").collect()]
-    words: dict[str, dict[str, None]] = {}
-    short = F.substring("text", 1, 2000).alias("text")  # of a sample document, enough to learn from
-    for row in labelled.where(F.col("doc_id").isin(ids)).select("doc_id", "lang", short).orderBy("doc_id").collect():
-        words.setdefault(row.lang, {}).update(dict.fromkeys(map(letters, row.text.lower().split())))
-    return {lang: " ".join(own)[:SAMPLE_LETTERS] for lang, own in words.items() if any(own)}
+    spaced = F.split(F.regexp_replace(F.lower("text"), r"[^\p{L}\s\p{Z}]+", ""), r"[\s\p{Z}]+")
+    words = labelled.where(F.col("doc_id").isin(ids)).select("lang", F.explode(F.array_distinct(spaced)).alias("word"))
+    words = words.where("word != ''").groupBy("lang", "word").count()
+    first = Window.partitionBy("lang").orderBy(F.desc("count"), F.xxhash64("word"), "word")
+    words = words.withColumn("letters", F.sum(F.length("word") + 1).over(first.rowsBetween(Window.unboundedPreceding, 0)))
+    # The word that reaches the bound is cut there, so a single long one still leaves a sample.
+    kept = words.where(F.col("letters") - F.length("word") <= letters_kept).orderBy("lang", "letters")
+    samples: dict[str, list[str]] = {}
+    for row in kept.select("lang", F.substring("word", 1, letters_kept).alias("word")).collect():
+        samples.setdefault(row.lang, []).append(row.word)
+    return {lang: " ".join(own)[:letters_kept] for lang, own in samples.items()}
 
 
 def language_of(spark: SparkSession, samples: dict[str, str], text: str = "text") -> Column:

@@ -37,6 +37,8 @@ SEGMENTS = ((0, 22), (22, 21), (43, 21))
 GENERATOR = 0b101011100011
 #: Fingerprints under one key are compared with each other up to this many; a larger group is linked by shared neighbours.
 GROUP = 20_000
+#: Those of a larger group are linked so many at a time, about 2,000 links each.
+PART = 256
 
 
 def fingerprint(text: bytes, words: int) -> int:
@@ -113,13 +115,13 @@ def group_links(prints: np.ndarray, bits: int) -> list[tuple[int, int]]:
     return links
 
 
-def neighbours(prints: np.ndarray, bits: int) -> list[tuple[int, int]]:
-    """Links to every value within half of ``bits``: two fingerprints share one exactly if they are within ``bits``.
+def neighbours(prints: np.ndarray, bits: int) -> np.ndarray:
+    """Links (in two columns) to every value within half of ``bits``: two fingerprints share one exactly if they are within ``bits``.
 
     That holds for an even distance; it serves groups too large to compare.
     """
-    flips = [sum(1 << b for b in c) for n in range(1, bits // 2 + 1) for c in combinations(range(64), n)]
-    return [(x, x ^ np.uint64(f)) for x in prints for f in flips]
+    flips = np.array([sum(1 << b for b in c) for n in range(1, bits // 2 + 1) for c in combinations(range(64), n)], "u8")
+    return np.stack([np.repeat(prints, len(flips)), (prints[:, None] ^ flips).ravel()], axis=1)
 
 
 def links_by_key(bits: int):
@@ -143,7 +145,9 @@ def links_by_key(bits: int):
                     held_key, held, crowded = keys[a], np.empty(0, "u8"), False
                 held = np.concatenate([held, prints[a:b]])
                 if crowded or len(held) > GROUP:
-                    links += neighbours(held, bits)
+                    for i in range(0, len(held), PART):
+                        both = neighbours(held[i : i + PART], bits).view("i8")
+                        yield {"a": both[:, 0], "b": both[:, 1]}
                     held, crowded = np.empty(0, "u8"), True
             inner = slice(1, -1)
             sizes = (ends - starts)[inner]

@@ -15,7 +15,8 @@ from __future__ import annotations
 
 import re
 import struct
-from functools import lru_cache
+from functools import lru_cache, reduce
+from operator import or_
 
 import numpy as np
 from pyspark import TaskContext
@@ -29,6 +30,8 @@ from txflow.session import scratch_path
 
 #: A shard is closed once its ids take this many bytes; only a longer document makes a larger shard.
 SHARD_BYTES = 1 << 22
+#: Few shards in a row group, so that access by id reads little and a writing task holds little.
+ROW_GROUP = {"parquet.block.size": 1 << 24, "parquet.page.size.row.check.min": 1}
 #: White space and the word after it: no token of a byte-level vocabulary spans the start of white space.
 STRETCH = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 #: Where splitting at spaces would not give such stretches.
@@ -183,7 +186,7 @@ def write_store(docs: DataFrame, tokenizer: bytes, end_id: int, path: str) -> No
         " payload binary, seeds binary, slots binary"
     )
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    map_batches(ordered, step, schema).write.option("compression", "zstd").parquet(f"{path}/shards")
+    map_batches(ordered, step, schema).write.options(compression="zstd", **ROW_GROUP).parquet(f"{path}/shards")
     # One row for each range of ids: as many as the shuffle had partitions, whatever the corpus holds.
     sizes = docs.sparkSession.read.parquet(f"{path}/shards").groupBy("part").agg(F.sum("n_tokens").alias("n"))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
@@ -198,9 +201,10 @@ def read_store(spark: SparkSession, path: str, doc_ids: list[int] | None = None)
     """
     shards = spark.read.parquet(f"{path}/shards")
     if doc_ids is not None:
-        reach = [F.lit(x).between(F.col("first_id"), F.col("last_id")) for x in doc_ids]
+        # Plain comparisons, so that the files' statistics rule out most shards before their payload is read.
+        reach = ((F.col("first_id") <= x) & (F.col("last_id") >= x) for x in doc_ids)
         wanted = F.array(*map(F.lit, doc_ids)).cast("array<bigint>")
-        shards = shards.where(F.exists(F.array(F.lit(False), *reach), lambda x: x)).withColumn("doc_ids", wanted)
+        shards = shards.where(reduce(or_, reach, F.lit(False))).withColumn("doc_ids", wanted)
     shards = shards.join(F.broadcast(spark.read.parquet(f"{path}/bases")), "part")
     given = doc_ids is not None
 
