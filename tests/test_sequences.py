@@ -86,3 +86,19 @@ def test_interval_merge_matches_brute_sessions():
     for (gs, ge, gc, ga), (_, _, ws, we, wc, wa) in zip(got, want):
         assert gs == int(ws.timestamp() * 1_000_000) and ge == int(we.timestamp() * 1_000_000)
         assert gc == wc and abs(ga - wa) < 1e-6
+
+
+def test_sessions_shuffle_the_rows_once(spark, capsys):
+    df = spark.createDataFrame(_rows(), "user_id string, t timestamp, amount double")
+    gap_sessions(df, "user_id", "t", "amount", 1800).explain()
+    plan = capsys.readouterr().out
+    assert "Join" not in plan and "Scan ExistingRDD[user_id" in plan  # the rows themselves, not a stored copy
+    assert plan.count("Exchange hashpartitioning") == 2  # by user and hour, then the few sessions by user
+
+
+def test_sessions_of_a_missing_key_and_at_equal_times(spark):
+    at = BASE
+    rows = [(None, at, 1.0), (None, at, 2.0), (None, at + dt.timedelta(minutes=30), 4.0), (None, at + dt.timedelta(minutes=61), 8.0)]
+    df = spark.createDataFrame(rows, "user_id string, t timestamp, amount double")
+    got = gap_sessions(df, "user_id", "t", "amount", 1800).orderBy("session_no").collect()
+    assert [(r.user_id, r.session_no, r.transactions, r.amount) for r in got] == [(None, 1, 3, 7.0), (None, 2, 1, 8.0)]

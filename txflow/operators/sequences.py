@@ -2,11 +2,10 @@
 
 A plain window partitioned by key puts every row of a key in one task.  Here
 time is cut into buckets (an hour by default) and the windows run per
-(key, bucket); what crosses a bucket boundary - the total so far, the last
-time seen, the number of sessions begun - is carried by a small table with
-one row per (key, bucket), ordered per key.  A key holding a third of all
-rows is then spread over as many tasks as it has buckets.  The narrow input
-is checkpointed once, since every step reads it again.
+(key, bucket), so a key holding a third of all rows is spread over as many
+tasks as it has buckets.  What crosses a bucket boundary is settled per key
+on far fewer rows: the totals so far by one row for each bucket, and sessions
+by joining those that the buckets hold.
 """
 
 from __future__ import annotations
@@ -19,6 +18,7 @@ from pyspark.sql import functions as F
 from txflow.session import materialize
 
 DEFAULT_BUCKET_SECONDS = 3600
+SESSION_FIELDS = ("session_start", "session_end", "transactions", "amount")
 
 
 def _bucket(time: str, seconds: int) -> Column:
@@ -65,36 +65,51 @@ def gap_sessions(
     """Sessions per key: a row more than ``gap_seconds`` after the previous one starts a new session.
 
     Returns ``key, session_no (1-based), session_start, session_end, transactions, amount``.
-    Rows at the same (key, time) are counted together first.
     """
-    points = rows.groupBy(key, time).agg(F.count(F.lit(1)).alias("_n"), F.sum(value).alias("_s"))
-    points = materialize(points.withColumn("_b", _bucket(time, bucket_seconds)))
-    inside = Window.partitionBy(key, "_b").orderBy(time)
-    points = points.withColumn("_prev", F.lag(time).over(inside))
-
-    per_bucket = points.groupBy(key, "_b").agg(F.max(time).alias("_last"))
-    by_key = Window.partitionBy(key).orderBy("_b")
-    carried = per_bucket.select(key, "_b", F.lag("_last").over(by_key).alias("_prev_last"))
-
-    points = _null_safe_join(points, carried, [key, "_b"])
-    prev = F.coalesce(F.col("_prev"), F.col("_prev_last"))
-    gap = F.unix_micros(F.col(time)) - F.unix_micros(prev)
-    points = points.withColumn(
-        "_start", F.when(prev.isNull() | (gap > F.lit(gap_seconds * 1_000_000)), 1).otherwise(0)
-    )
-    points = points.withColumn("_local", F.sum("_start").over(inside.rowsBetween(Window.unboundedPreceding, 0)))
-    starts = points.groupBy(key, "_b").agg(F.sum("_start").alias("_k"))
-    start_offsets = starts.select(
+    sessions = merge_sessions(bucket_sessions(rows, key, time, value, gap_seconds, bucket_seconds), key, gap_seconds)
+    return number_sessions(sessions, key)
+
+
+def _opened(partition: list[str], start: str, reach: str, gap_seconds: int) -> Column:
+    """Number of the session a row belongs to: one begins where ``start`` is over the gap past every ``reach`` before."""
+    before = Window.partitionBy(*partition).orderBy(start).rowsBetween(Window.unboundedPreceding, -1)
+    gap = F.unix_micros(start) - F.unix_micros(F.max(reach).over(before))
+    return F.when(gap <= F.lit(gap_seconds * 1_000_000), 0).otherwise(1)
+
+
+def _joined(intervals: DataFrame, partition: list[str], key: str, gap_seconds: int) -> DataFrame:
+    opened = intervals.withColumn("_new", _opened(partition, "session_start", "session_end", gap_seconds))
+    # By range, so that sessions with equal starts get one number in whatever order they come.
+    so_far = Window.partitionBy(*partition).orderBy("session_start").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    return opened.withColumn("_no", F.sum("_new").over(so_far)).groupBy(*partition, "_no").agg(
+        F.min("session_start").alias("session_start"),
+        F.max("session_end").alias("session_end"),
+        F.sum("transactions").alias("transactions"),
+        F.sum("amount").alias("amount"),
+    ).select(key, *SESSION_FIELDS)
+
+
+def bucket_sessions(
+    rows: DataFrame, key: str, time: str, value: str, gap_seconds: int, bucket_seconds: int = DEFAULT_BUCKET_SECONDS
+) -> DataFrame:
+    """Sessions as far as they lie within one bucket of time: a key's rows are spread over as many tasks as it has buckets."""
+    points = rows.select(
         key,
-        "_b",
-        F.coalesce(F.sum("_k").over(by_key.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_soff"),
-    )
-    numbered = _null_safe_join(points, start_offsets, [key, "_b"]).withColumn(
-        "session_no", (F.col("_soff") + F.col("_local")).cast("int")
-    )
-    return numbered.groupBy(key, "session_no").agg(
-        F.min(time).alias("session_start"),
-        F.max(time).alias("session_end"),
-        F.sum("_n").cast("bigint").alias("transactions"),
-        F.sum("_s").alias("amount"),
+        _bucket(time, bucket_seconds).alias("_b"),
+        F.col(time).alias("session_start"),
+        F.col(time).alias("session_end"),
+        F.lit(1).cast("bigint").alias("transactions"),
+        F.col(value).alias("amount"),
     )
+    return _joined(points, [key, "_b"], key, gap_seconds)
+
+
+def merge_sessions(sessions: DataFrame, key: str, gap_seconds: int) -> DataFrame:
+    """Join sessions of a key (``session_start, session_end, transactions, amount``) that lie within the gap of each other."""
+    return _joined(sessions, [key], key, gap_seconds)
+
+
+def number_sessions(sessions: DataFrame, key: str) -> DataFrame:
+    """Add ``session_no``, from 1 on by start within each key."""
+    number = F.row_number().over(Window.partitionBy(key).orderBy("session_start")).cast("int")
+    return sessions.select(key, number.alias("session_no"), *SESSION_FIELDS)
