@@ -73,6 +73,21 @@ def test_sessions_go_on_after_a_restart(spark, small, halves, lookups, workdir):
     same_rows(rows_of(sessions), rows_of(analytics.user_sessions(spark, small), sessions.columns))
 
 
+def test_a_late_item_joins_sessions_and_a_repeated_batch_replaces_itself(spark, workdir):
+    def batch(*minutes, user="u"):
+        return spark.createDataFrame([(user, m * 60, 1.0) for m in minutes], "user_id string, s long, amount double").select(
+            "user_id", F.timestamp_seconds("s").alias("transaction_time"), "amount"
+        )
+
+    write = jobs.sessions_writer(os.path.join(workdir, "out"))
+    write(batch(0, 10, 60).unionByName(batch(0, user=None)), 0)
+    write(batch(500), 1)
+    for _ in range(2):
+        write(batch(35).unionByName(batch(20, user=None)), 2)
+    found = jobs.read_user_sessions(spark, os.path.join(workdir, "out")).orderBy("user_id", "session_no").collect()
+    assert [(r.user_id, r.session_no, r.transactions) for r in found] == [(None, 1, 2), ("u", 1, 4), ("u", 2, 1)]
+
+
 @pytest.mark.parametrize("horizon", [None, "1 day"])
 def test_windows_go_on_after_a_restart(spark, small, halves, lookups, workdir, horizon):
     rates = run_in_two_parts(

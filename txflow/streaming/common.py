@@ -107,9 +107,11 @@ def start(
     )
 
 
-def read_latest(spark: SparkSession, out_dir: str, keys: list[str], schema: str) -> DataFrame:
-    """Per key, the rows of the newest batch that wrote that key."""
+def read_latest(spark: SparkSession, out_dir: str, keys: list[str], schema: str, before: int | None = None) -> DataFrame:
+    """Per key, the rows of the newest batch that wrote that key; with ``before``, of the batches before that one."""
     log = read_or_empty(spark, out_dir, f"{schema}, {BATCH_COLUMN} bigint")
+    if before is not None:
+        log = log.where(F.col(BATCH_COLUMN) < before)
     newest = log.groupBy(*keys).agg(F.max(BATCH_COLUMN).alias("_newest"))
     right = newest.select(*[F.col(k).alias(f"_k_{k}") for k in keys], "_newest")
     cond = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in keys])

@@ -7,9 +7,8 @@ with its state and counts nothing twice.  The matching ``read_*`` function
 returns the result so far.  Each job function of (spark, folder) drains the
 topic table once into new folders and returns the final result.
 
-Windows and per-key state are Spark's state store; only the session job keeps
-custom state (``applyInPandasWithState``), because a late item may bridge two
-sessions.  A ``horizon`` such as ``"1 day"`` lets windows go once the newest
+Windows and per-key state are Spark's state store; only the session job goes
+on from its own output, because a late item may bridge two sessions.  A ``horizon`` such as ``"1 day"`` lets windows go once the newest
 publish time is that far past them; messages arriving later are then ignored.
 """
 
@@ -19,14 +18,13 @@ import os
 from collections.abc import Callable
 from datetime import timedelta
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from txflow.operators.routing import ACCEPTED, UNKNOWN_PRODUCT, UNKNOWN_USER
-from txflow.session import prepare
+from txflow.operators.sequences import bucket_sessions, merge_sessions, number_sessions
+from txflow.session import materialize, prepare
 from txflow.sources.tables import TOPIC, read_product_lookup, read_table, read_user_lookup, table_path
 from txflow.sources.topic import MESSAGE_SCHEMA
 from txflow.streaming import hourly
@@ -42,7 +40,8 @@ from txflow.streaming.common import (
 )
 from txflow.streaming.enrichment import run_enrichment
 
-SESSION_GAP_MICROS = 30 * 60 * 1_000_000
+SESSION_GAP_SECONDS = 30 * 60
+SESSION_GAP_MICROS = SESSION_GAP_SECONDS * 1_000_000
 ALERT_MIN_ITEMS = 5
 ERROR_RATES = "window_start timestamp, window_end timestamp, items bigint, rejected bigint"
 ALERTS = "window_start timestamp, key_kind string, key string, items bigint"
@@ -221,7 +220,6 @@ def stream_dedup_messages(
     return spark.read.schema(MESSAGE_SCHEMA).parquet(out)
 
 
-SESSION_STATE = "starts array<bigint>, ends array<bigint>, counts array<bigint>, amounts array<double>"
 SESSION_OUT = "user_id string, session_start timestamp, session_end timestamp, transactions bigint, amount double"
 
 
@@ -251,62 +249,36 @@ def merge_intervals(starts, ends, counts, amounts, gap_micros: int = SESSION_GAP
     )
 
 
-def _batch_intervals(batches):
-    """Merge transactions of one user that lie close together within each Arrow batch, before the shuffle."""
-    for frame in batches:
-        frame = frame.sort_values(["user_id", "start"], ignore_index=True)
-        opens = (frame["user_id"] != frame["user_id"].shift()) | (frame["start"].diff() > SESSION_GAP_MICROS)
-        yield frame.groupby(opens.cumsum()).agg(
-            {"user_id": "first", "start": "min", "end": "max", "transactions": "sum", "amount": "sum"}
-        )
+def sessions_writer(out_dir: str):
+    """foreachBatch function that joins a batch's transactions with the sessions their users had before.
 
+    All users of a batch are merged by one set of windows.  Only earlier
+    batches are read, so a batch that is run again replaces its own rows.
+    """
+    append = update_log_writer(out_dir)
 
-def _merge_sessions(key, batches, state: GroupState):
-    """Merge a user's new intervals into their stored sessions and emit all of them."""
-    import numpy as np
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        sessions = bucket_sessions(batch, "user_id", "transaction_time", "amount", SESSION_GAP_SECONDS)
+        if batch_id:
+            new = materialize(sessions)
+            users = new.select(F.col("user_id").alias("_user")).distinct()
+            known = read_latest(spark, out_dir, ["user_id"], SESSION_OUT, before=batch_id)
+            sessions = new.unionByName(known.join(users, F.col("user_id").eqNullSafe(F.col("_user")), "left_semi"))
+        append(merge_sessions(sessions, "user_id", SESSION_GAP_SECONDS), batch_id)
 
-    (user_id,) = key
-    new = [b for b in batches if len(b)]
-    frame = pd.concat(new) if new else pd.DataFrame({"start": [], "end": [], "transactions": [], "amount": []})
-    starts, ends, counts = (frame[name].to_numpy(np.int64) for name in ("start", "end", "transactions"))
-    amounts = frame["amount"].to_numpy(np.float64)
-    if state.exists:
-        old_s, old_e, old_c, old_a = state.get
-        starts = np.concatenate([np.asarray(old_s, dtype=np.int64), starts])
-        ends = np.concatenate([np.asarray(old_e, dtype=np.int64), ends])
-        counts = np.concatenate([np.asarray(old_c, dtype=np.int64), counts])
-        amounts = np.concatenate([np.asarray(old_a, dtype=np.float64), amounts])
-    s, e, c, a = merge_intervals(starts, ends, counts, amounts)
-    state.update((s.tolist(), e.tolist(), c.tolist(), a.tolist()))
-    yield pd.DataFrame(
-        {
-            "user_id": [user_id] * len(s),
-            "session_start": pd.to_datetime(s, unit="us", utc=True),
-            "session_end": pd.to_datetime(e, unit="us", utc=True),
-            "transactions": c,
-            "amount": a,
-        }
-    )
+    return write
 
 
 def start_user_sessions(routed: DataFrame, out_dir: str, checkpoint: str, processing_time: str | None = None) -> StreamingQuery:
     """Keep each user's sessions, split by gaps over 30 minutes; late items may extend or join sessions."""
-    time = F.unix_micros("transaction_time")
-    rows = routed.where((F.col("outcome") == ACCEPTED) & F.col("transaction_time").isNotNull()).select(
-        F.col("user_key").alias("user_id"), time.alias("start"), time.alias("end"), F.lit(1).cast("bigint").alias("transactions"), "amount"
-    )
-    intervals = rows.mapInPandas(_batch_intervals, "user_id string, start bigint, end bigint, transactions bigint, amount double")
-    sessions = intervals.groupBy("user_id").applyInPandasWithState(
-        _merge_sessions, SESSION_OUT, SESSION_STATE, "update", GroupStateTimeout.NoTimeout
-    )
-    return start(sessions, update_log_writer(out_dir), checkpoint, processing_time)
+    rows = routed.where((F.col("outcome") == ACCEPTED) & F.col("transaction_time").isNotNull())
+    rows = rows.select(F.col("user_key").alias("user_id"), "transaction_time", "amount")
+    return start(rows, sessions_writer(out_dir), checkpoint, processing_time)
 
 
 def read_user_sessions(spark: SparkSession, out_dir: str) -> DataFrame:
-    latest = read_latest(spark, out_dir, ["user_id"], SESSION_OUT)
-    return latest.withColumn(
-        "session_no", F.row_number().over(Window.partitionBy("user_id").orderBy("session_start")).cast("int")
-    ).select("user_id", "session_no", "session_start", "session_end", "transactions", "amount")
+    return number_sessions(read_latest(spark, out_dir, ["user_id"], SESSION_OUT), "user_id")
 
 
 def stream_user_sessions(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
