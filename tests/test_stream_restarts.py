@@ -88,6 +88,17 @@ def test_a_late_item_joins_sessions_and_a_repeated_batch_replaces_itself(spark,
     assert [(r.user_id, r.session_no, r.transactions) for r in found] == [(None, 1, 2), ("u", 1, 4), ("u", 2, 1)]
 
 
+@pytest.mark.parametrize("report", ["late items"])
+def test_hourly_stream_carries_no_column_it_does_not_need(spark, lookups, small, workdir, monkeypatch, report):
+    started = []
+    monkeypatch.setattr(hourly, "start", lambda stream, *rest: started.append(stream))
+    routed = routed_stream(spark, os.path.join(small, "topic_messages.parquet"), *lookups)
+    hourly.start_category_revenue_hourly(routed, workdir, workdir)
+    read = {"late items": {"msg_id", "item_index", "publish_time"}, "revenue": {"product_category", "amount", "hour"}}
+    assert read[report] <= set(started[0].columns)
+    assert not {"item", "item_text", "user_name", "user_email", "product_name"} & set(started[0].columns)
+
+
 @pytest.mark.parametrize("horizon", [None, "1 day"])
 def test_windows_go_on_after_a_restart(spark, small, halves, lookups, workdir, horizon):
     rates = run_in_two_parts(

@@ -62,11 +62,7 @@ def hourly_writer(out_dir: str, disorder: timedelta):
         spark = batch.sparkSession
         previous = _left_by(spark, out_dir, "newest", batch_id - 1, NEWEST).first()
         before = previous.newest if previous else None
-        hour = F.window("transaction_time", "1 hour")
-        items = batch.select(
-            "msg_id", "item_index", "product_category", "publish_time", "amount",
-            F.when(F.col("outcome") == ACCEPTED, hour).alias("hour"),
-        ).persist(StorageLevel.MEMORY_AND_DISK)
+        items = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             seen = items.agg(F.max(F.unix_micros("publish_time"))).first()[0]
             newest = max((t for t in (before, seen) if t is not None), default=None)
@@ -105,6 +101,16 @@ def hourly_writer(out_dir: str, disorder: timedelta):
     return write
 
 
+def hourly_items(routed: DataFrame) -> DataFrame:
+    """What the report needs of each item; ``hour`` is NULL unless the item is accepted and has a time.
+
+    Selected within the stream, so that joins and batches carry no other column:
+    a batch's own plan can't drop columns from the stream's.
+    """
+    hour = F.when(F.col("outcome") == ACCEPTED, F.window("transaction_time", "1 hour")).alias("hour")
+    return routed.select("msg_id", "item_index", "product_category", "publish_time", "amount", hour)
+
+
 def start_category_revenue_hourly(
     routed: DataFrame,
     out_dir: str,
@@ -118,7 +124,7 @@ def start_category_revenue_hourly(
     arrive.  One that comes after its hour was released goes to the late
     items, with a negative ``late_by_seconds`` if it was published in time.
     """
-    return start(routed, hourly_writer(out_dir, disorder), checkpoint, processing_time)
+    return start(hourly_items(routed), hourly_writer(out_dir, disorder), checkpoint, processing_time)
 
 
 def closed_hours(spark: SparkSession, out_dir: str) -> DataFrame:
