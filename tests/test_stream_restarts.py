@@ -88,7 +88,7 @@ def test_a_late_item_joins_sessions_and_a_repeated_batch_replaces_itself(spark,
     assert [(r.user_id, r.session_no, r.transactions) for r in found] == [(None, 1, 2), ("u", 1, 4), ("u", 2, 1)]
 
 
-@pytest.mark.parametrize("report", ["late items"])
+@pytest.mark.parametrize("report", ["late items", "revenue"])
 def test_hourly_stream_carries_no_column_it_does_not_need(spark, lookups, small, workdir, monkeypatch, report):
     started = []
     monkeypatch.setattr(hourly, "start", lambda stream, *rest: started.append(stream))
