@@ -5,11 +5,13 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import sentencepiece
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from txflow.llm import token_alignment
-from txflow.llm.text import tokenizer_file
+from txflow.llm.text import ROW_GROUP, stored, tokenizer_file
 
 SCHEMA = "doc_id bigint, text string, batch bigint, codes string"
 
@@ -77,3 +79,16 @@ def test_alignment_equals_a_plain_merge(spark):
     assert sorted(map(tuple, token_alignment.aligned_documents(docs, tokenizer, model).select(*columns).collect())) == want
     assert sum(row[1] == 0 for row in want) == 3  # null, empty, and a mark that reads back as a space
     assert token_alignment.aligned_documents(docs.limit(0), tokenizer, model).count() == 0
+
+
+def test_rows_of_megabytes_are_stored_a_few_at_a_time(spark):
+    """A task holds a whole row group, so its size must not follow the number of batches that a task aligns."""
+    size = 2 << 20
+    rows = spark.range(0, 24, 1, 1).select(F.expr(f"randstr({size}, 1)").cast("binary").alias("codes"))
+    found = stored(rows, "wide", **ROW_GROUP)
+    groups = [
+        pq.ParquetFile(f.removeprefix("file://")).metadata.row_group(i).num_rows
+        for f in found.inputFiles()
+        for i in range(pq.ParquetFile(f.removeprefix("file://")).metadata.num_row_groups)
+    ]
+    assert sum(groups) == 24 and max(groups) * size <= 2 * ROW_GROUP["parquet.block.size"]

@@ -15,6 +15,8 @@ from txflow.sources.tables import read_table, spread
 
 #: Bytes of an Arrow batch: a Python worker holds one batch of whole texts, so long documents make small batches.
 BATCH_BYTES = "4m"
+#: Parquet options for rows of megabytes: a task writes or reads one row group at a time, which otherwise has 100 rows or more.
+ROW_GROUP = {"parquet.block.size": 1 << 24, "parquet.page.size.row.check.min": 1}
 
 
 def documents(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
@@ -92,8 +94,11 @@ class Memo(dict):
         return value
 
 
-def stored(rows: DataFrame, name: str) -> DataFrame:
-    """Write ``rows`` to a new table in the shared checkpoint folder, compressed, and read them back."""
+def stored(rows: DataFrame, name: str, **options) -> DataFrame:
+    """Write ``rows`` to a new table in the shared checkpoint folder, compressed, and read them back.
+
+    Rows of megabytes need :data:`ROW_GROUP` among the ``options``.
+    """
     path = scratch_path(rows.sparkSession, name)
-    rows.write.option("compression", "zstd").parquet(path)
+    rows.write.options(compression="zstd", **options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from txflow.llm.piece_codec import MARK, PieceCodec
-from txflow.llm.text import as_bytes, documents, map_batches, stored, tokenizer_file
+from txflow.llm.text import ROW_GROUP, as_bytes, documents, map_batches, stored, tokenizer_file
 from txflow.llm.token_counts import SPACE
 from txflow.llm.token_store import UNEVEN, Encoder
 
@@ -207,7 +207,7 @@ def aligned_documents(docs: DataFrame, tokenizer: bytes, model: bytes) -> DataFr
     either tokenizer's tokens don't give back.  Rows stay as they are, repeated
     ones included.
     """
-    batches = stored(align(docs, tokenizer, model), "alignments")
+    batches = stored(align(docs, tokenizer, model), "alignments", **ROW_GROUP)
     places = batches.select("batch", F.posexplode("pairs").alias("at", "pair"))
     counts = F.array_sort(F.collect_list(F.struct("at", "count", "best"))).alias("counts")
     known = places.join(pair_counts(batches), "pair").groupBy("batch").agg(counts)

@@ -24,14 +24,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from txflow.llm.text import Memo, documents, map_batches, strings, tokenizer_file
+from txflow.llm.text import ROW_GROUP, Memo, documents, map_batches, strings, tokenizer_file
 from txflow.llm.token_counts import SPACE
 from txflow.session import scratch_path
 
 #: A shard is closed once its ids take this many bytes; only a longer document makes a larger shard.
 SHARD_BYTES = 1 << 22
-#: Few shards in a row group, so that access by id reads little and a writing task holds little.
-ROW_GROUP = {"parquet.block.size": 1 << 24, "parquet.page.size.row.check.min": 1}
 #: White space and the word after it: no token of a byte-level vocabulary spans the start of white space.
 STRETCH = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 #: Where splitting at spaces would not give such stretches.
