@@ -2,6 +2,10 @@
 
 import os
 
+from pyspark.sql import functions as F
+
+from txflow.operators.decode import decode_items
+from txflow.operators.routing import record_fields
 from txflow.plans import analytics, enrichment
 
 
@@ -49,3 +53,10 @@ def test_reports_keep_codegen(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     plan = _plan(analytics.revenue_by_category_day(spark, folder))
     assert "HashAggregate" in plan and "BroadcastHashJoin" in plan
+
+
+def test_filters_on_fields_do_not_read_records_again(spark):
+    messages = spark.range(3).select(F.col("id").alias("msg_id"), F.current_timestamp().alias("publish_time"), F.encode(F.lit("{}"), "UTF-8").alias("value"))
+    timed = record_fields(decode_items(messages)).where(F.col("transaction_time").isNotNull() & F.col("user_key").isNotNull())
+    filters = [line for line in timed._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Filter " in line]
+    assert filters and not any("variant_get" in line for line in filters)
