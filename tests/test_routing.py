@@ -170,3 +170,8 @@ def test_floats_print_as_python_prints_them(spark):
     values = [0.0, 5.0, 0.5, 9.99, -10.0, 0.0001, 0.00001, 1.5e-7, 123456.789, 1e7, 1.25e15, 1e16, -3.25e20, 100.25, 0.012]
     found = spark.createDataFrame([(v,) for v in values], "v double").select("v", python_float_text(F.col("v").cast("string")).alias("t"))
     assert [r.t for r in found.collect()] == [repr(v) for v in values]
+
+
+def test_a_printed_float_is_taken_apart_once(spark):
+    printed = spark.range(1).select(python_float_text(F.col("id").cast("string")).alias("t"))
+    assert printed._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract(") == 4
