@@ -84,3 +84,33 @@ def test_scores_equal_a_sum_over_tokens(spark, texts):
             x, y = word_class[a], word_class[b]
             want += math.log10((follows[x, y] + 1) / (before[x] + size) * (counts[b] + 1) / (sizes[y] + 1))
         assert row.score == pytest.approx(want)
+
+
+def test_words_that_tasks_do_not_hold_have_classes_too(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(3)
+    counts = Counter(word for text in texts for word in class_lm.tokens((text or "").encode()))
+    own = class_lm.fit(docs, class_lm.word_counts(docs), most=12)
+    word_class = {word: int(own.classes[i]) for word, i in own.rank.items()}
+    rest = {bytes(row.word): row for row in own.rest.collect()}
+    assert len(own.rank) <= 13 and rest.keys() == counts.keys() - word_class.keys()
+    assert all(row.n == counts[word] for word, row in rest.items())
+    word_class |= {word: row["class"] for word, row in rest.items()}
+    unseen = int(own.classes[-1])
+    assert len({row["class"] for row in rest.values()}) > 1 and unseen not in word_class.values()
+    follows, sizes, before = Counter(), Counter(), Counter()
+    for text in texts:
+        kinds = [word_class[word] for word in (class_lm.END, *class_lm.tokens((text or "").encode()))]
+        follows.update(zip(kinds, kinds[1:]))
+        before.update(kinds[:-1])
+    for word, n in counts.items():
+        sizes[word_class[word]] += n + 1
+    asked = [*texts, "noun0 never seen", "never noun11 short11 verb11"]
+    new = spark.createDataFrame(list(enumerate(asked)), "doc_id bigint, text string")
+    for row in class_lm.score_texts(new, docs, most=12).collect():
+        found = [class_lm.END, *class_lm.tokens((asked[row.doc_id] or "").encode())]
+        want = 0.0
+        for a, b in zip(found, found[1:]):
+            x, y = word_class.get(a, unseen), word_class.get(b, unseen)
+            want += math.log10((follows[x, y] + 1) / (before[x] + unseen + 1) * (counts[b] + 1) / (sizes[y] + 1))
+        assert row.score == pytest.approx(want)
+        assert row.n_known == sum(word in counts for word in found[1:])
