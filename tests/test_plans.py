@@ -43,6 +43,21 @@ def test_large_lookup_is_not_broadcast(spark, data_root):
         spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
 
 
+def test_items_are_not_sorted_for_large_lookups(spark):
+    from txflow.operators.lookups import PRODUCTS, USERS, collapse, join_side
+    from txflow.operators.routing import route
+
+    users = spark.createDataFrame([("u", "n", "e")], "user_id string, user_name string, user_email string")
+    products = spark.createDataFrame([("p", "n", "c")], "product_id string, product_name string, product_category string")
+    message = F.encode(F.lit('{"user_id": "u", "product_id": "p", "transaction_amount": 12}'), "UTF-8").alias("value")
+    messages = spark.range(3).select(F.col("id").alias("msg_id"), F.current_timestamp().alias("publish_time"), message)
+    sides = join_side(collapse(users, USERS), max_broadcast_rows=0), join_side(collapse(products, PRODUCTS), max_broadcast_rows=0)
+    routed = route(decode_items(messages), *sides)
+    plan = _plan(routed)
+    assert plan.count("ShuffledHashJoin") == 2 and "SortMergeJoin" not in plan
+    assert [row.outcome for row in routed.collect()] == ["accepted"] * 3
+
+
 def test_topic_scan_reads_only_needed_columns(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
     plan = enrichment.routed_items(spark, folder).select("outcome")._jdf.queryExecution().executedPlan().toString()
