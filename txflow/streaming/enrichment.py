@@ -63,6 +63,8 @@ def start_enrichment(
         if "id" not in state:
             state["id"] = query_id(batch.sparkSession, checkpoint)
         load_id = f"{state['id']}-{batch_id}"
+        # Rows differ too much for the cache's compression to pay off.  The setting stays in the stream's own session.
+        batch.sparkSession.conf.set("spark.sql.inMemoryColumnarStorage.compressed", "false")
         outputs = output_rows(route(decode_items(spread(batch)), user_side, product_side, threshold)).persist()
         try:
             append_transactions(accepted_rows(outputs), tables_root, load_id)
