@@ -16,6 +16,7 @@ are not there twice.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
@@ -92,9 +93,11 @@ def replaced_loads(spark: SparkSession, tables_root: str, name: str) -> list[str
 
 def compacted_tables(spark: SparkSession, tables_root: str) -> DataFrame:
     """Merge the files of both tables, whose stream has stopped, and read all their rows back, each with its ``table_name``."""
+    # A merge has one task for each large file, which would leave most of a cluster idle: both run at once.
+    with ThreadPoolExecutor(len(SCHEMAS)) as pool:
+        list(pool.map(lambda name: compact(spark, tables_root, name, running=False), SCHEMAS))
     found = []
     for name, schema in SCHEMAS.items():
-        compact(spark, tables_root, name, running=False)
         rows = live_rows(spark, table_dir(tables_root, name), schema).drop(LOAD_COLUMN)
         found.append(rows.select(F.lit(name).alias("table_name"), "*"))
     return found[0].unionByName(found[1], allowMissingColumns=True)
